@@ -171,11 +171,16 @@ def constant_columns(df: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> Data
     return s.where(F.col("distinct_values") == 1).select("column_name", "value")
 
 
-def approx_column_cardinality(df: DataFrame, columns: list[str] = EXPORT_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column in one aggregation (no Expand)."""
+def approx_column_cardinality(df: DataFrame, columns: list[str] = EXPORT_COLUMNS, lg_k: int = 14) -> DataFrame:
+    """Distinct estimates per column from HLL sketches, in one aggregation.
+
+    One mergeable sketch per column and task (2^lg_k buckets, about 0.8 %
+    relative error at lg_k=14, near exact while a column is small) instead of
+    an exact distinct that shuffles every (column, value) pair.
+    """
     agg = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)).alias(c) for c in columns],
     )
     long = agg.unpivot("_rows", columns, "column_name", "estimate")
     return long.select(
