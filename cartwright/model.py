@@ -87,7 +87,7 @@ RAW_LINE_SCHEMA = T.StructType(
     + [
         T.StructField("src_file", T.StringType()),
         T.StructField("src_row", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
     ]
 )
 
@@ -96,7 +96,7 @@ CONFORMED_SCHEMA = T.StructType(
     + [
         T.StructField("src_file", T.StringType()),
         T.StructField("src_row", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
         T.StructField("bad", T.ArrayType(T.StringType())),
     ]
 )
