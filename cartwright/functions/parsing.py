@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwright.model import MISSING_TOKENS, MONEY, MONEY_LIMIT
+from cartwright.model import MISSING_TOKENS, MONEY
 
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DATE_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -29,13 +29,12 @@ def parse_money(c: Column | str) -> Column:
 
     Half-up rounding to cents depends only on the third decimal digit, so the
     text is cut after three decimals before the exact decimal cast; no float
-    is involved and no double rounding can occur.
+    is involved and no double rounding can occur. DECIMAL(18,3) stays in a
+    long; the final cast gives null from 100000000 on.
     """
     t = F.trim(_col(c))
     cut = F.regexp_replace(t, r"^(-?[0-9]+\.[0-9]{3})[0-9]+$", "$1")
-    value = F.round(cut.try_cast("decimal(38,3)"), 2)
-    ok = t.rlike(_DECIMAL_RE) & (F.abs(value) < F.lit(MONEY_LIMIT))
-    return F.when(ok, value).cast(MONEY)
+    return F.when(t.rlike(_DECIMAL_RE), F.round(cut.try_cast("decimal(18,3)"), 2).try_cast(MONEY))
 
 
 def parse_sale_date(c: Column | str) -> Column:
@@ -44,10 +43,11 @@ def parse_sale_date(c: Column | str) -> Column:
     The time of day, when present, must itself be valid but is dropped.
     """
     c = _col(c)
-    with_time = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
+    # The patterns fix the layout, so a plain cast only has to check the
+    # calendar and the clock (an impossible day or time gives null).
     return (
-        F.when(c.rlike(_DATE_RE), F.try_to_date(c, "yyyy-MM-dd"))
-        .when(c.rlike(_DATE_TIME_RE), F.to_date(with_time))
+        F.when(c.rlike(_DATE_RE), c.try_cast("date"))
+        .when(c.rlike(_DATE_TIME_RE), F.to_date(c.try_cast("timestamp_ntz")))
     )
 
 
@@ -55,7 +55,7 @@ def sale_date_has_time(c: Column | str) -> Column:
     """True when the text carries a valid time of day after the date."""
     c = _col(c)
     return F.coalesce(
-        c.rlike(_DATE_TIME_RE) & F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(),
+        c.rlike(_DATE_TIME_RE) & c.try_cast("timestamp_ntz").isNotNull(),
         F.lit(False),
     )
 
@@ -63,7 +63,7 @@ def sale_date_has_time(c: Column | str) -> Column:
 def parse_signup_date(c: Column | str) -> Column:
     """Exactly 'YYYY-MM-DD' forming a real day, else null."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_RE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE_RE), c.try_cast("date"))
 
 
 def parse_compact_date(c: Column | str) -> Column:

@@ -20,31 +20,38 @@ from cartwright.model import (
 _PARSED = {"sale_date": parse_sale_date, "signup_date": parse_signup_date}
 _PARSED.update({c: parse_money for c in MONEY_COLUMNS})
 
+# Columns whose raw text is kept for violation reports.
+RAW_CHECKED = sorted(set(_PARSED) | set(LENGTH_LIMITS))
+
+
+def names_where(items: list[tuple[str, Column]]) -> Column:
+    """Array of the names whose condition holds, in name order.
 
-def _compact_sorted(items: list[tuple[str, Column]]) -> Column:
-    """Array of the names whose condition holds, in name order."""
+    Built with concat_ws (which skips nulls) and split rather than
+    array_compact or filter: those take a lambda and are evaluated outside
+    whole-stage code generation, which slows every row of the projection.
+    """
     items = sorted(items, key=lambda x: x[0])
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in items]))
-
-
-def conform_exprs() -> list[Column]:
-    """The projection that types raw lines, in conformed column order."""
-    cols = []
-    bad_flags = []
-    for c in EXPORT_COLUMNS:
-        if c in ID_COLUMNS or c in INT_COLUMNS:
-            cols.append(F.col(c).alias(c))
-            continue
-        text = missing_to_null(c)
-        if c in _PARSED:
-            value = _PARSED[c](text)
-            cols.append(value.alias(c))
-            bad_flags.append((c, text.isNotNull() & value.isNull()))
-        else:
-            cols.append(text.alias(c))
-    cols += [F.col(c) for c in LANDING_COLUMNS]
-    cols.append(_compact_sorted(bad_flags).alias("bad"))
-    return cols
+    joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in items])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
+
+
+def _staged(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Type the lines in three projections: missing text to null, parse,
+    then flag. Each expensive expression is computed once and referenced by
+    name, which keeps every projection small enough for whole-stage code
+    generation (Catalyst does not re-inline an expensive alias used twice)."""
+    extra = extra or []
+    texts = [
+        F.col(c) if c in ID_COLUMNS or c in INT_COLUMNS else missing_to_null(c).alias(c) for c in EXPORT_COLUMNS
+    ]
+    stage1 = raw.select(*texts, *[F.col(c) for c in LANDING_COLUMNS], *extra)
+    parsed = [_PARSED[c](F.col(c)).alias(f"_p_{c}") for c in _PARSED]
+    stage2 = stage1.select("*", *parsed)
+    bad = names_where([(c, F.col(c).isNotNull() & F.col(f"_p_{c}").isNull()) for c in _PARSED])
+    out = [F.col(f"_p_{c}").alias(c) if c in _PARSED else F.col(c) for c in EXPORT_COLUMNS]
+    keep = [e for e in stage1.columns if e not in EXPORT_COLUMNS and e not in LANDING_COLUMNS]
+    return stage2.select(*out, *[F.col(c) for c in LANDING_COLUMNS], bad.alias("bad"), *keep)
 
 
 def conform_lines(raw: DataFrame) -> DataFrame:
@@ -53,17 +60,15 @@ def conform_lines(raw: DataFrame) -> DataFrame:
     Missing-value text becomes null in every text column; dates and money are
     parsed; ``bad`` lists (sorted) the columns whose present text did not parse.
     """
-    return raw.select(*conform_exprs())
+    return _staged(raw)
 
 
 def rejection_reasons() -> Column:
     """Sorted distinct reason codes of a conformed line: 'null:C', 'type:C', 'length:C'."""
-    codes = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in REQUIRED_LINE_COLUMNS]
-    codes += [
-        F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in LENGTH_LIMITS.items()
-    ]
-    type_codes = F.transform("bad", lambda b: F.concat(F.lit("type:"), b))
-    return F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*codes)), type_codes)))
+    codes = [(f"null:{c}", F.col(c).isNull()) for c in REQUIRED_LINE_COLUMNS]
+    codes += [(f"length:{c}", F.length(c) > n) for c, n in LENGTH_LIMITS.items()]
+    codes += [(f"type:{c}", F.array_contains("bad", c)) for c in _PARSED]
+    return names_where(codes)
 
 
 def with_reasons(conformed: DataFrame) -> DataFrame:
@@ -86,26 +91,21 @@ def domain_violations(conformed: DataFrame) -> DataFrame:
     its limit. ``value`` is the raw text, so the conformed frame must carry the
     raw columns under ``raw_<name>`` (see :func:`conform_keeping_raw`).
     """
-    checks = [
-        F.when(F.array_contains("bad", c), F.struct(F.lit(c).alias("column_name"), F.lit("type").alias("rule"), F.col(f"raw_{c}").alias("value")))
-        for c in sorted(_PARSED)
-    ]
-    checks += [
-        F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"), F.lit("length").alias("rule"), F.col(f"raw_{c}").alias("value")))
-        for c, n in LENGTH_LIMITS.items()
-    ]
-    return (
-        conformed.select("src_file", "src_row", "item_id", F.explode(F.array_compact(F.array(*checks))).alias("v"))
-        .select("src_file", "src_row", "item_id", "v.column_name", "v.rule", "v.value")
+    checks = [(f"type:{c}", F.array_contains("bad", c)) for c in _PARSED]
+    checks += [(f"length:{c}", F.length(c) > n) for c, n in LENGTH_LIMITS.items()]
+    failed = conformed.select(
+        "src_file", "src_row", "item_id", *[F.col(f"raw_{c}") for c in RAW_CHECKED],
+        F.explode(names_where(checks)).alias("code"),
     )
-
-
-RAW_CHECKED = sorted(set(_PARSED) | set(LENGTH_LIMITS))
+    rule = F.split_part("code", F.lit(":"), F.lit(1))
+    column = F.split_part("code", F.lit(":"), F.lit(2))
+    raw_value = F.coalesce(*[F.when(column == c, F.col(f"raw_{c}")) for c in RAW_CHECKED])
+    return failed.select("src_file", "src_row", "item_id", column.alias("column_name"), rule.alias("rule"), raw_value.alias("value"))
 
 
 def conform_keeping_raw(raw: DataFrame) -> DataFrame:
     """conform_lines plus the raw text of the checked columns as raw_<name>."""
-    return raw.select(*conform_exprs(), *[F.col(c).alias(f"raw_{c}") for c in RAW_CHECKED])
+    return _staged(raw, [F.col(c).alias(f"raw_{c}") for c in RAW_CHECKED])
 
 
 def file_order() -> Column:

@@ -26,6 +26,10 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "car
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # The typing projection is wide; let the JIT compile its generated
+        # methods even when they pass the JVM's 8000-byte default limit.
+        .config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
+        .config("spark.executor.extraJavaOptions", "-XX:-DontCompileHugeMethods")
         .getOrCreate()
     )
 
