@@ -71,6 +71,20 @@ def rejection_reasons() -> Column:
     return names_where(codes)
 
 
+def is_rejected() -> Column:
+    """True when a load would refuse the conformed line (any reason at all).
+
+    A plain OR of the checks: far less generated code than the sorted reason
+    list, for the places that only need to know whether a line is refused.
+    """
+    cond = F.size("bad") > 0
+    for c in REQUIRED_LINE_COLUMNS:
+        cond = cond | F.col(c).isNull()
+    for c, n in LENGTH_LIMITS.items():
+        cond = cond | F.coalesce(F.length(c) > n, F.lit(False))
+    return cond
+
+
 def with_reasons(conformed: DataFrame) -> DataFrame:
     return conformed.withColumn("reasons", rejection_reasons())
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.model import EXPORT_COLUMNS
-from cartwright.operators.conform import rejection_reasons
+from cartwright.operators.conform import is_rejected
 from cartwright.operators.profile import with_item_total_calc
 from cartwright.functions import parse_percent_strict
 
@@ -138,7 +138,7 @@ def stale_rows(stored: DataFrame, current: DataFrame, key: str) -> DataFrame:
 
 def daily_quality_scorecard(lines: DataFrame) -> DataFrame:
     """Per sale date, how many lines break each rule, and whether the day loads."""
-    d = with_item_total_calc(lines).withColumn("_reasons", rejection_reasons())
+    d = with_item_total_calc(lines).withColumn("_rejected", is_rejected())
     gap = F.abs(F.col("item_total") - F.col("item_total_calc"))
     amount = (
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("item_total").isNotNull()
@@ -151,7 +151,7 @@ def daily_quality_scorecard(lines: DataFrame) -> DataFrame:
         .groupBy("sale_date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.size("_reasons") > 0).alias("rejected_rows"),
+            F.count_if("_rejected").alias("rejected_rows"),
             F.count_if(F.coalesce(amount, F.lit(False))).alias("amount_mismatches"),
             F.count_if(F.coalesce(flag, F.lit(False))).alias("flag_mismatches"),
             F.count_if(F.col("first_name").isNull()).alias("missing_first_name"),

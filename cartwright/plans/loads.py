@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions import parse_compact_date, recompute_item_total
 from cartwright.model import CUSTOMERS, PRODUCTS, SALE_HEADER_COLUMNS, TABLES
-from cartwright.operators.conform import conform_lines, rejection_reasons
+from cartwright.operators.conform import conform_lines, is_rejected
 from cartwright.operators.normalize import batch_for, merge_upsert, variant_counts
 from cartwright.plans.store import TableStore
 
@@ -59,7 +59,7 @@ def checked_lines(raw: DataFrame, recompute: bool = False) -> DataFrame:
     c = conform_lines(raw)
     if recompute:
         c = c.withColumn("item_total", recompute_item_total().cast("decimal(10,2)"))
-    return c.withColumn("_rejected", F.size(rejection_reasons()) > 0)
+    return c.withColumn("_rejected", is_rejected())
 
 
 def apply_batches(store: TableStore, lines: DataFrame, seq: str | None = SEQ) -> dict[str, str]:

@@ -26,9 +26,23 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than there are cores.
+
+    A small table stored as one Parquet row group is read by one task while
+    the other cores idle; a round-robin repartition fixes that. A large scan
+    already has more splits than cores and is left alone, so this adds no
+    shuffle at scale. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw landed sale lines (flat_lines)."""
-    return read_dataset(spark, root, "flat_lines")
+    return spread(read_dataset(spark, root, "flat_lines"))
 
 
 def read_stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
