@@ -62,15 +62,21 @@ def apply_entity_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply all requests in request order, each against the state the
     earlier ones left.
 
-    Works in rounds: each round applies every pending request that is the
-    earliest pending one on all keys it touches (such requests commute), so
-    the number of rounds is the longest chain of requests on shared keys,
-    not the number of requests. Each round's state is written to the work
-    folder, which cuts the lineage; the four tables are published once.
+    Only the rows some request can read or change (its footprint) take part:
+    the requests are played on that slice in rounds, and the slice is merged
+    back into the full tables once at the end. Each round applies every
+    pending request that is the earliest pending one on all keys it touches
+    (such requests commute), so the number of rounds is the longest chain of
+    requests on shared keys, not the number of requests. Each round's slice
+    is written to the work folder, which cuts the lineage.
     """
     work = work_dir(spark, "entity-requests")
-    state = read_stored(spark, root)
-    pending = R.with_positions(_requests(spark, root))
+    reqs = _requests(spark, root)
+    reqs.write.parquet(f"{work}/requests")
+    reqs = spark.read.parquet(f"{work}/requests")
+    inside, outside = R.split_footprint(read_stored(spark, root), R.footprint_keys(reqs))
+    state = inside
+    pending = R.with_positions(reqs)
     done = []
     n = 0
     while True:
@@ -85,15 +91,15 @@ def apply_entity_requests(spark: SparkSession, root: str) -> DataFrame:
         R.judge(state, ready).write.parquet(judged_path)
         judged = spark.read.parquet(judged_path)
         done.append(judged_path)
-        new_state = R.apply_judged(state, judged)
-        for t, df in new_state.items():
+        for t, df in R.apply_judged(state, judged).items():
             df.write.parquet(f"{path}/{t}")
         state = {t: spark.read.schema(SPECS[t].schema()).parquet(f"{path}/{t}") for t in SPECS}
         pending = pending.join(judged.select("pos"), "pos", "left_anti")
     store = TableStore(spark, f"{work}/tables", base=stored_paths(root))
     for t in SPECS:
-        store.write(t, state[t])
-    results = spark.read.parquet(*done) if done else None
-    if results is None:
+        store.write(t, outside[t].unionByName(state[t]))
+    if not done:
         return spark.createDataFrame([], "request_id bigint, outcome string, rows_changed bigint")
+    results = spark.read.parquet(*done)
     return results.select("request_id", "outcome", (F.col("rows_main") + F.col("rows_child")).alias("rows_changed"))
+

@@ -119,31 +119,45 @@ def apply_judged(tables: dict[str, DataFrame], judged: DataFrame) -> dict[str, D
 
 
 def request_keys(tables: dict[str, DataFrame], pending: DataFrame) -> DataFrame:
-    """(pos, entity, k): every key whose state a pending request reads or
-    changes in the current tables. A sale delete also touches the customers
-    of its sale rows and the products of its items, whose reference counts
-    it lowers."""
+    """(pos, entity, k, exclusive): every key whose state a pending request
+    reads or changes in the current tables.
+
+    A request holds its own target and new key exclusively. A sale delete
+    also lowers the reference counts of the customers of its sale rows and
+    the products of its items; lowering counts commutes with other sale
+    deletes, so it holds those keys shared. A customer or product that is
+    on a large share of all sales (a hot key) then does not serialize the
+    sale deletes that touch it.
+    """
     base = pending.select("pos", "entity", F.col("target_id").alias("k")).unionByName(
         pending.where(F.col("new_id").isNotNull()).select("pos", "entity", F.col("new_id").alias("k"))
-    )
+    ).withColumn("exclusive", F.lit(True))
     sale_deletes = pending.where((F.col("action") == "delete") & (F.col("entity") == "sale")).select(
         "pos", F.col("target_id").alias("sale_id")
     )
     cust = sale_deletes.join(tables["sales"].select("sale_id", "customer_id"), "sale_id").select(
-        "pos", F.lit("customer").alias("entity"), F.col("customer_id").alias("k")
+        "pos", F.lit("customer").alias("entity"), F.col("customer_id").alias("k"), F.lit(False).alias("exclusive")
     )
     prod = sale_deletes.join(tables["sale_items"].select("sale_id", "product_id"), "sale_id").select(
-        "pos", F.lit("product").alias("entity"), F.col("product_id").alias("k")
+        "pos", F.lit("product").alias("entity"), F.col("product_id").alias("k"), F.lit(False).alias("exclusive")
     )
-    return base.unionByName(cust).unionByName(prod).where(F.col("k").isNotNull()).distinct()
+    keys = base.unionByName(cust).unionByName(prod).where(F.col("k").isNotNull())
+    return keys.groupBy("pos", "entity", "k").agg(F.max("exclusive").alias("exclusive"))
 
 
 def ready_requests(tables: dict[str, DataFrame], pending: DataFrame) -> DataFrame:
-    """Pending requests that are the earliest pending request on every key
-    they touch: these commute, so they can be applied together."""
+    """Pending requests that no earlier pending request conflicts with: on
+    every key they hold, no earlier request holds it exclusively, and where
+    they hold it exclusively no earlier request holds it at all. Such
+    requests commute, so they can be applied together."""
     keys = request_keys(tables, pending)
-    first = keys.groupBy("entity", "k").agg(F.min("pos").alias("first_pos"))
-    blocked = keys.join(first, ["entity", "k"]).where(F.col("first_pos") < F.col("pos")).select("pos").distinct()
+    first = keys.groupBy("entity", "k").agg(
+        F.min("pos").alias("first_any"),
+        F.min(F.when(F.col("exclusive"), F.col("pos"))).alias("first_excl"),
+    )
+    j = keys.join(first, ["entity", "k"])
+    conflict = (F.col("first_excl") < F.col("pos")) | (F.col("exclusive") & (F.col("first_any") < F.col("pos")))
+    blocked = j.where(conflict).select("pos").distinct()
     return pending.join(blocked, "pos", "left_anti")
 
 
@@ -156,3 +170,45 @@ def with_positions(requests: DataFrame) -> DataFrame:
     """
     return requests.withColumn("pos", F.struct("requested_at", "request_id"))
 
+
+
+def footprint_keys(requests: DataFrame) -> dict[str, DataFrame]:
+    """Per entity, every key a request names (targets and new keys)."""
+    named = requests.select("entity", F.col("target_id").alias("k")).unionByName(
+        requests.where(F.col("new_id").isNotNull()).select("entity", F.col("new_id").alias("k"))
+    )
+    return {
+        e: named.where(F.col("entity") == e).select(F.col("k").alias(col)).distinct()
+        for e, (_, col) in PARENTS.items()
+    }
+
+
+def split_footprint(tables: dict[str, DataFrame], keys: dict[str, DataFrame]) -> tuple[dict, dict]:
+    """Split the tables into the rows the requests can read or change and the rest.
+
+    Inside: customers and products with a named key; sales with a named
+    sale_id or customer_id; sale items with a named sale_id or product_id.
+    Every judgement and every change of a request only looks at such rows
+    (a re-key to a new key names that key too), so the requests can be
+    played on the inside alone and the outside stays untouched.
+    """
+    c, p, s = keys["customer"], keys["product"], keys["sale"]
+
+    def split_by(df: DataFrame, pairs: list[tuple[str, DataFrame]]) -> tuple[DataFrame, DataFrame]:
+        # Disjoint pieces: rows matching the first key set, then rows matching
+        # the second but not the first; stored duplicates stay duplicates.
+        rest = df
+        inside = None
+        for col, k in pairs:
+            part = rest.join(k, col, "left_semi")
+            inside = part if inside is None else inside.unionByName(part)
+            rest = rest.join(k, col, "left_anti")
+        return inside, rest
+
+    parts = {
+        "customers": split_by(tables["customers"], [("customer_id", c)]),
+        "products": split_by(tables["products"], [("product_id", p)]),
+        "sales": split_by(tables["sales"], [("sale_id", s), ("customer_id", c)]),
+        "sale_items": split_by(tables["sale_items"], [("sale_id", s), ("product_id", p)]),
+    }
+    return {k: v[0] for k, v in parts.items()}, {k: v[1] for k, v in parts.items()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwright.jobs import landing, quality, requests
@@ -54,8 +55,9 @@ def brute_force_requests(tables: dict[str, list[dict]], reqs: list[dict]) -> dic
     return out
 
 
-def test_ordered_requests_match_one_by_one(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_ordered_requests_match_one_by_one(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
     got = {r.request_id: (r.outcome, r.rows_changed) for r in requests.apply_entity_requests(spark, root).collect()}
     stored = read_stored(spark, root)
     tables = {n: [r.asDict() for r in stored[n].select(*SPECS[n].columns).collect()] for n in SPECS}
