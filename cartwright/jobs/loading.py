@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwright.model import CONFORMED_SCHEMA, SPECS
 from cartwright.operators import normalize as N
-from cartwright.operators.conform import conform_lines, quarantine, with_reasons
+from cartwright.operators.conform import conform_lines, is_rejected, quarantine
 from cartwright.plans import loads as L
 from cartwright.plans.store import TableStore
 from cartwright.session import work_dir
@@ -75,20 +75,17 @@ def stage_day_slice(spark: SparkSession, root: str, day: _dt.date = DEFAULT_DAY)
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines a load would reject, with their reasons; accepted lines are
     written as a typed table and quarantined ones beside them."""
-    checked = with_reasons(_lines(spark, root))
+    lines = _lines(spark, root)
     out = work_dir(spark, "quarantine")
-    checked.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out}/accepted")
-    quarantine(checked.drop("reasons")).write.parquet(f"{out}/quarantined")
+    lines.where(~is_rejected()).write.parquet(f"{out}/accepted")
+    quarantine(lines).write.parquet(f"{out}/quarantined")
     return spark.read.parquet(f"{out}/quarantined")
 
 
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and quarantined line counts (one pass)."""
-    checked = with_reasons(_lines(spark, root))
-    return checked.agg(
-        F.count_if(F.size("reasons") == 0).alias("accepted"),
-        F.count_if(F.size("reasons") > 0).alias("quarantined"),
-    )
+    flagged = _lines(spark, root).select(is_rejected().alias("r"))
+    return flagged.agg(F.count_if(~F.col("r")).alias("accepted"), F.count_if("r").alias("quarantined"))
 
 
 def ingest_day(spark: SparkSession, root: str, run_date: str | None = DEFAULT_RUN_DATE, on_empty: str = "skip") -> DataFrame:

@@ -27,13 +27,13 @@ RAW_CHECKED = sorted(set(_PARSED) | set(LENGTH_LIMITS))
 def names_where(items: list[tuple[str, Column]]) -> Column:
     """Array of the names whose condition holds, in name order.
 
-    Built with concat_ws (which skips nulls) and split rather than
-    array_compact or filter: those take a lambda and are evaluated outside
-    whole-stage code generation, which slows every row of the projection.
+    ``array_except`` against [null] drops the names whose condition failed
+    and keeps the order; unlike array_compact or filter it takes no lambda,
+    so it stays inside whole-stage code generation.
     """
     items = sorted(items, key=lambda x: x[0])
-    joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in items])
-    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
+    listed = F.array(*[F.when(cond, F.lit(name)) for name, cond in items])
+    return F.array_except(listed, F.array(F.lit(None).cast("string")))
 
 
 def _staged(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
@@ -90,12 +90,18 @@ def with_reasons(conformed: DataFrame) -> DataFrame:
 
 
 def quarantine(conformed: DataFrame) -> DataFrame:
-    """Rows a load would reject, with their reasons."""
-    return (
-        with_reasons(conformed)
-        .where(F.size("reasons") > 0)
-        .select("src_file", "src_row", "item_id", "reasons")
+    """Rows a load would reject, with their reasons.
+
+    Refused rows are found with the plain flag, then moved (round-robin, a
+    small share of all rows) before the reason list is built: that keeps
+    the typing and the reason list in separate generated code, each within
+    the JVM's method size limit.
+    """
+    refused = conformed.where(is_rejected()).select(
+        "src_file", "src_row", "item_id", "bad", *REQUIRED_LINE_COLUMNS[1:], *LENGTH_LIMITS
     )
+    spread = refused.repartition(conformed.sparkSession.sparkContext.defaultParallelism)
+    return spread.select("src_file", "src_row", "item_id", rejection_reasons().alias("reasons"))
 
 
 def domain_violations(conformed: DataFrame) -> DataFrame:
