@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from cartwright.functions import parse_percent, parse_sale_date, sale_date_has_time, missing_to_null
 from cartwright.operators import profile as P
-from cartwright.operators.conform import conform_lines
+from cartwright.operators import conform as C
 from cartwright.sources.tables import read_lines
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
     """All conformed lines, repeats included."""
-    return conform_lines(read_lines(spark, root))
+    return C.conform_lines(read_lines(spark, root))
 
 
-def conform_lines_job(spark: SparkSession, root: str) -> DataFrame:
+def conform_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line typed to the target schema, with its unparsed columns."""
     return lines(spark, root)
 

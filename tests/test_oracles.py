@@ -21,8 +21,9 @@ MODULES = [profiling, quality, integrity, loading, requests, landing]
 
 def job(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and getattr(fn, "__module__", None) == m.__name__:
+            return fn
     raise KeyError(name)
 
 
