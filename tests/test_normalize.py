@@ -137,3 +137,36 @@ def test_quarantine_reasons_sorted(spark):
     assert q[0].reasons == ["length:discount_percent", "null:quantity", "null:unit_price", "type:unit_price"]
     c = conform_lines(raw_frame(spark, rows)).where(F.col("item_id") == 1).first()
     assert c.bad == ["unit_price"]
+
+
+def test_requested_runs_equal_sequential_daily_loads(spark):
+    rows = [
+        line(1, dt.datetime(2025, 6, 16, 1), "a.csv", item_id=1, sale_date="2025-06-15", country="A"),
+        line(1, dt.datetime(2025, 6, 17, 1), "b.csv", item_id=2, sale_id=11, sale_date="2025-06-16", country="B"),
+        line(1, dt.datetime(2025, 6, 18, 1), "c.csv", item_id=3, sale_id=12, sale_date="2025-06-17",
+             country="C", quantity=None),
+    ]
+    raw = raw_frame(spark, rows)
+    at = dt.datetime(2025, 6, 20)
+    runs = spark.createDataFrame(
+        [
+            (1, at, "20250615", "skip", "scheduled"),
+            (2, at + dt.timedelta(hours=1), "20250616", "skip", "scheduled"),
+            (3, at + dt.timedelta(hours=2), "20250617", "skip", "scheduled"),
+            (4, at + dt.timedelta(hours=3), "20250615", "skip", "manual"),
+            (5, at + dt.timedelta(hours=4), "20250618", "error", "manual"),
+            (6, at + dt.timedelta(hours=5), "2025061", "skip", "manual"),
+        ],
+        "run_id bigint, requested_at timestamp_ntz, run_date string, on_empty string, run_trigger string",
+    )
+    empty = {"customers": [], "products": [], "sales": [], "sale_items": []}
+    replayed = _store(spark, empty)
+    report = {r.run_id: r.status for r in L.run_requested_loads(spark, raw, runs, replayed).collect()}
+    assert report == {1: "success", 2: "success", 3: "rejected", 4: "success", 5: "failed", 6: "invalid_date"}
+    seq = _store(spark, empty)
+    for d in ["20250615", "20250616", "20250617", "20250615"]:
+        L.ingest_day(spark, raw, seq, d)
+    for n in SPECS:
+        assert sorted(map(tuple, replayed.read(n).collect()), key=str) == sorted(map(tuple, seq.read(n).collect()), key=str)
+    # The rerun of 2025-06-15 restores its variant over the later date's.
+    assert replayed.read("customers").first().country == "A"
