@@ -63,3 +63,13 @@ class TableStore:
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in SPECS}
+
+
+def init_tables(spark: SparkSession, root: str) -> TableStore:
+    """Create the four keyed tables empty, with their declared types, and
+    return the store that opens them."""
+    store = TableStore(spark, root)
+    for name, spec in SPECS.items():
+        if store.current_path(name) is None:
+            store.write(name, spark.createDataFrame([], spec.schema()))
+    return store

@@ -145,3 +145,27 @@ def test_landing_twice_appends_once(spark, data_dir):
     landed = landing.land_csv_drops(spark, root)
     parsed = csv_drops.scan_drops(read_dataset(spark, root, "csv_files"))
     assert landed.count() == parsed.count()
+
+
+def test_csv_files_read_by_header_name(spark, tmp_path):
+    from cartwright.sources.csv_files import read_csv_inferred, read_csv_lines
+
+    # Made-up export for the test: reordered columns, an extra column, a quoted comma.
+    path = tmp_path / "export.csv"
+    path.write_text('sale_id,item_id,note,first_name,quantity\r\n10,1,"a, b",Ann,2\r\n11,2,x,NA,3\r\n', newline="")
+    lines = read_csv_lines(spark, str(path)).orderBy("_ord").collect()
+    assert [(r.item_id, r.sale_id, r.first_name, r.quantity, r.email) for r in lines] == [
+        ("1", "10", "Ann", "2", None), ("2", "11", None, "3", None)]
+    assert lines[0].src_file.endswith("export.csv")
+    inferred = dict(read_csv_inferred(spark, str(path)).dtypes)
+    assert inferred["item_id"] == "int" and inferred["first_name"] == "string"
+
+
+def test_init_tables_creates_empty_typed_tables(spark):
+    from cartwright.plans.store import init_tables
+    from cartwright.session import work_dir
+
+    store = init_tables(spark, work_dir(spark, "init"))
+    for name, spec in SPECS.items():
+        df = store.read(name)
+        assert df.count() == 0 and df.schema == spec.schema()
