@@ -77,10 +77,16 @@ def fk_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales whose customer_id is null or matches no customer."""
-    keys = customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    orphans = sales.join(keys, "customer_id", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphaned_sales"))
+    """Sales whose customer_id is null or matches no customer.
+
+    Sales are counted per customer first (a partial aggregate, so a customer
+    holding a large share of all sales is combined map-side), and only the
+    per-customer counts meet the customer keys in the anti join.
+    """
+    keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    per_customer = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_customer.join(keys, "customer_id", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphaned_sales"))
 
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:

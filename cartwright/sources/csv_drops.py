@@ -62,7 +62,12 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def parse_drops(drops: DataFrame) -> DataFrame:
     """Every record of every drop: file_key, landed_at, record_no (1-based,
-    malformed ones counted), field counts and the 29 export columns as text."""
+    malformed ones counted), field counts and the 29 export columns as text.
+
+    A row holds a whole file; the Arrow batches that carry rows to the
+    workers are capped in bytes (spark.sql.execution.arrow.maxBytesPerBatch,
+    64 MB by default), so large files do not pile up in one Python worker.
+    """
     return drops.select("file_key", "landed_at", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
