@@ -170,15 +170,15 @@ def idempotence_check(spark: SparkSession, root: str, run_date: str = DEFAULT_RU
     """Load one date twice; compare every table after each load, whole rows
     with duplicates counted (exceptAll both ways)."""
     store = new_store(spark, root, "idempotence")
+    snaps = f"{store.root}/_snapshots"
     raw = read_lines(spark, root)
     L.run_day_load(spark, raw, store, run_date)
-    first = {n: store.current_path(n) for n in SPECS}
+    first = {n: store.snapshot(n, f"{snaps}/first/{n}") for n in SPECS}
     L.run_day_load(spark, raw, store, run_date)
-    second = {n: store.current_path(n) for n in SPECS}
+    second = {n: store.snapshot(n, f"{snaps}/second/{n}") for n in SPECS}
     out = None
-    for name, spec in SPECS.items():
-        a = spark.read.schema(spec.schema()).parquet(first[name])
-        b = spark.read.schema(spec.schema()).parquet(second[name])
+    for name in SPECS:
+        a, b = first[name], second[name]
         row = spark.range(1).select(
             F.lit(name).alias("table_name"),
             F.lit(a.count()).alias("rows_first"),

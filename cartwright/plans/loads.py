@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cartwright.functions import parse_compact_date, recompute_item_total
 from cartwright.model import CUSTOMERS, PRODUCTS, SALE_HEADER_COLUMNS, TABLES
 from cartwright.operators.conform import conform_lines, is_rejected
-from cartwright.operators.normalize import batch_for, merge_upsert, variant_counts
+from cartwright.operators.normalize import batch_for, variant_counts
 from cartwright.plans.store import TableStore
 
 SEQ = "_seq"
@@ -63,12 +63,11 @@ def checked_lines(raw: DataFrame, recompute: bool = False) -> DataFrame:
 
 
 def apply_batches(store: TableStore, lines: DataFrame, seq: str | None = SEQ) -> dict[str, str]:
-    """Merge the batch of every table into the store, parents first."""
+    """Upsert the batch of every table into the store, parents first; each
+    table rewrites only the key ranges its batch touches."""
     written = {}
     for spec in TABLES:
-        batch = batch_for(spec, lines, seq)
-        merged = merge_upsert(store.read(spec.name), batch, spec.key)
-        written[spec.name] = store.write(spec.name, merged)
+        written[spec.name] = store.upsert(spec.name, batch_for(spec, lines, seq), spec.key)
     return written
 
 

@@ -1,65 +1,129 @@
-"""A store of the four keyed tables as versioned Parquet folders.
-
-Parquet cannot be overwritten while it is being read, so every write of a
-table goes to a new version folder ``<root>/<table>/v<NNNNNN>`` and becomes
-current once Spark has committed it (its ``_SUCCESS`` marker exists). A
-write that dies half-way leaves no marker and is ignored, so rerunning the
-load is the recovery. Before the first write a table reads from its base
-path (for instance the stored warehouse table).
+"""The four keyed tables as Parquet tables partitioned by key range.
+
+Each table is stored under ``<root>/<table>`` with a partition column
+``key_range = floor(key / width)`` (rows with a null key sit in the null
+partition). An upsert rewrites only the key ranges its batch touches:
+
+1. the stored rows of the touched ranges are read (dynamic partition
+   pruning keeps the scan to those folders) and merged with the batch;
+2. the merged ranges are written completely to a staging folder;
+3. the staged ranges are published into the table with dynamic partition
+   overwrite, which replaces exactly those partition folders.
+
+A load that dies before step 3 has changed nothing; one that dies during
+step 3 is repaired by publishing the same staging folder again. New keys
+(sales and items get increasing ids) fall into few, recent ranges, so a
+daily load rewrites a small part of a large table instead of all of it.
+
+Before its first write a table reads from its base path (the stored
+warehouse table); the first upsert copies the base into the range layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwright.model import SPECS
 
+RANGE = "key_range"
+
+# Keys per range: about a million rows per partition folder at full density.
+DEFAULT_WIDTH = 1 << 20
+
+
+def key_range(key: Column | str, width: int = DEFAULT_WIDTH) -> Column:
+    k = F.col(key) if isinstance(key, str) else key
+    return F.floor(k / F.lit(width)).cast("bigint")
 
-def _fs(spark: SparkSession, path: str):
+
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
 class TableStore:
-    """Current state of keyed tables, one versioned folder per table."""
+    """Current state of the keyed tables, partitioned by key range."""
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, str] | None = None,
+                 width: int = DEFAULT_WIDTH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
+        self.width = width
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def initialized(self, name: str) -> bool:
+        return _exists(self.spark, self.path(name))
+
+    def _schema(self, name: str):
+        return T.StructType(SPECS[name].schema().fields + [T.StructField(RANGE, T.LongType())])
 
-    def _versions(self, name: str) -> list[str]:
-        fs, path, jvm = _fs(self.spark, f"{self.root}/{name}")
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            p = status.getPath()
-            if p.getName().startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                out.append(p.getName())
-        return sorted(out)
-
-    def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        if versions:
-            return f"{self.root}/{name}/{versions[-1]}"
-        return self.base.get(name)
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
         spec = SPECS[name]
-        if path is None:
-            return self.spark.createDataFrame([], spec.schema())
-        return self.spark.read.schema(spec.schema()).parquet(path)
+        if self.initialized(name):
+            return self._stored(name).select(*spec.columns)
+        if name in self.base:
+            return self.spark.read.schema(spec.schema()).parquet(self.base[name])
+        return self.spark.createDataFrame([], spec.schema())
+
+    def _ranged(self, name: str, df: DataFrame) -> DataFrame:
+        spec = SPECS[name]
+        return df.select(*spec.columns).withColumn(RANGE, key_range(spec.key, self.width))
+
+    def _stage(self, name: str, df: DataFrame) -> str:
+        staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._ranged(name, df).write.partitionBy(RANGE).parquet(staged)
+        return staged
+
+    def publish(self, name: str, staged: str, whole: bool = False) -> None:
+        """Copy staged ranges into the table: only those ranges, or the whole
+        table when ``whole``. Safe to repeat after a failure."""
+        conf = self.spark.conf
+        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
+        conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
+        try:
+            rows = self.spark.read.schema(self._schema(name)).parquet(staged)
+            rows.write.mode("overwrite").partitionBy(RANGE).parquet(self.path(name))
+        finally:
+            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def write(self, name: str, df: DataFrame) -> str:
-        """Commit ``df`` as the next version of ``name``; returns its path."""
-        versions = self._versions(name)
-        n = int(versions[-1][1:]) + 1 if versions else 1
-        path = f"{self.root}/{name}/v{n:06d}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        """Replace the whole table by ``df``; returns the table path."""
+        staged = self._stage(name, df)
+        self.publish(name, staged, whole=True)
+        return self.path(name)
+
+    def upsert(self, name: str, batch: DataFrame, key: str | None = None) -> str:
+        """Insert new keys and replace every stored row of a known key by the
+        batch row (one per key, nulls included); rewrites touched ranges only."""
+        spec = SPECS[name]
+        key = key or spec.key
+        if not self.initialized(name):
+            self.write(name, self.read(name))
+        ranged_batch = self._ranged(name, batch)
+        touched = ranged_batch.select(RANGE).distinct()
+        current = self._stored(name).join(touched, RANGE, "left_semi")
+        kept = current.join(ranged_batch.select(key), key, "left_anti")
+        merged = kept.select(*spec.columns).unionByName(ranged_batch.select(*spec.columns))
+        staged = self._stage(name, merged)
+        self.publish(name, staged)
+        return self.path(name)
+
+    def snapshot(self, name: str, path: str) -> DataFrame:
+        """Copy the current table to ``path`` and return the copy."""
+        self.read(name).write.parquet(path)
+        return self.spark.read.schema(SPECS[name].schema()).parquet(path)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in SPECS}
@@ -70,6 +134,6 @@ def init_tables(spark: SparkSession, root: str) -> TableStore:
     return the store that opens them."""
     store = TableStore(spark, root)
     for name, spec in SPECS.items():
-        if store.current_path(name) is None:
+        if not store.initialized(name):
             store.write(name, spark.createDataFrame([], spec.schema()))
     return store
