@@ -27,6 +27,7 @@ from cartwright.model import CUSTOMERS, PRODUCTS, SALE_HEADER_COLUMNS, TABLES
 from cartwright.operators.conform import conform_lines, is_rejected
 from cartwright.operators.normalize import batch_for, variant_counts
 from cartwright.plans.store import TableStore
+from cartwright.session import checkpoint_root
 
 SEQ = "_seq"
 
@@ -119,21 +120,9 @@ def run_day_load(
     if day is None:
         return DayLoad(None, "invalid_date")
     iso = day.isoformat()
-    lines = checked_lines(raw, recompute)
-    # One pass over the whole table for the counts; the slice filter on the raw
-    # text is a prefix test Parquet can push down, the exact test follows.
-    stats = lines.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("sale_date") == F.lit(day)).alias("slice_rows"),
-        F.count_if((F.col("sale_date") == F.lit(day)) & F.col("_rejected")).alias("rejected"),
-    ).first()
-    rows_read, slice_rows, rejected = stats["rows_read"], stats["slice_rows"], stats["rejected"]
-    if slice_rows == 0:
-        if on_empty == "error":
-            raise EmptySliceError(f"no lines for {iso}")
-        return DayLoad(day, "no_data", rows_read, 0)
-    if rejected:
-        return DayLoad(day, "rejected", rows_read, slice_rows)
+    # Only the day's lines are typed: a line whose sale_date is the day has
+    # raw text starting with it, a prefix test Parquet pushes to the scan.
+    # rows_read is a plain count, which Parquet answers from its metadata.
     day_slice = (
         checked_lines(raw.where(F.col("sale_date").startswith(iso)), recompute)
         .where(F.col("sale_date") == F.lit(day))
@@ -141,6 +130,16 @@ def run_day_load(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        stats = day_slice.agg(
+            F.count(F.lit(1)).alias("slice_rows"), F.count_if("_rejected").alias("rejected")
+        ).first()
+        rows_read, slice_rows, rejected = raw.count(), stats["slice_rows"], stats["rejected"]
+        if slice_rows == 0:
+            if on_empty == "error":
+                raise EmptySliceError(f"no lines for {iso}")
+            return DayLoad(day, "no_data", rows_read, 0)
+        if rejected:
+            return DayLoad(day, "rejected", rows_read, slice_rows)
         counts = {
             "customers": day_slice.select(*CUSTOMERS.columns).distinct().count(),
             "products": day_slice.select(*PRODUCTS.columns).distinct().count(),
@@ -164,7 +163,11 @@ def date_outcomes(lines: DataFrame) -> DataFrame:
 def replay(store: TableStore, lines: DataFrame, load_seq: DataFrame) -> dict[str, str]:
     """Apply, in one pass per table, the loads listed in ``load_seq``
     (sale_date, _seq: one row per date that loads successfully, _seq its
-    latest position). The frame has one row per day, so it is broadcast."""
+    latest position). The frame has one row per day, so it is broadcast;
+    it is checkpointed once so the four tables do not each recompute the
+    scan that judged the dates."""
+    checkpoint_root(store.spark)
+    load_seq = load_seq.checkpoint()
     tagged = lines.join(F.broadcast(load_seq), "sale_date", "inner")
     return apply_batches(store, tagged, SEQ)
 

@@ -99,7 +99,15 @@ class TableStore:
             conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def write(self, name: str, df: DataFrame) -> str:
-        """Replace the whole table by ``df``; returns the table path."""
+        """Replace the whole table by ``df``; returns the table path.
+
+        A table not written yet is written in place: until its ``_SUCCESS``
+        marker exists it still reads from its base, so a failed first write
+        loses nothing. An existing table is replaced through staging.
+        """
+        if not self.initialized(name):
+            self._ranged(name, df).write.mode("overwrite").partitionBy(RANGE).parquet(self.path(name))
+            return self.path(name)
         staged = self._stage(name, df)
         self.publish(name, staged, whole=True)
         return self.path(name)
@@ -110,7 +118,9 @@ class TableStore:
         spec = SPECS[name]
         key = key or spec.key
         if not self.initialized(name):
-            self.write(name, self.read(name))
+            # First write: the base merged with the batch, laid out by range once.
+            kept = self.read(name).join(batch.select(key), key, "left_anti")
+            return self.write(name, kept.unionByName(batch.select(*spec.columns)))
         ranged_batch = self._ranged(name, batch)
         touched = ranged_batch.select(RANGE).distinct()
         current = self._stored(name).join(touched, RANGE, "left_semi")
