@@ -77,6 +77,13 @@ class TableStore:
             return self.spark.read.schema(spec.schema()).parquet(self.base[name])
         return self.spark.createDataFrame([], spec.schema())
 
+    def base_frame(self, name: str) -> DataFrame:
+        """The base table the store started from (empty when none)."""
+        spec = SPECS[name]
+        if name in self.base:
+            return self.spark.read.schema(spec.schema()).parquet(self.base[name])
+        return self.spark.createDataFrame([], spec.schema())
+
     def _ranged(self, name: str, df: DataFrame) -> DataFrame:
         spec = SPECS[name]
         return df.select(*spec.columns).withColumn(RANGE, key_range(spec.key, self.width))
@@ -112,19 +119,28 @@ class TableStore:
         self.publish(name, staged, whole=True)
         return self.path(name)
 
-    def upsert(self, name: str, batch: DataFrame, key: str | None = None) -> str:
+    def upsert(self, name: str, batch: DataFrame, key: str | None = None,
+               replace_keys: DataFrame | None = None) -> str:
         """Insert new keys and replace every stored row of a known key by the
-        batch row (one per key, nulls included); rewrites touched ranges only."""
+        batch rows (nulls included); rewrites touched ranges only.
+
+        ``replace_keys`` (one column named like the key) widens the keys whose
+        stored rows are removed: a key listed there but absent from the batch
+        disappears.
+        """
         spec = SPECS[name]
         key = key or spec.key
+        keys = batch.select(key)
+        if replace_keys is not None:
+            keys = keys.unionByName(replace_keys.select(key)).distinct()
         if not self.initialized(name):
             # First write: the base merged with the batch, laid out by range once.
-            kept = self.read(name).join(batch.select(key), key, "left_anti")
+            kept = self.read(name).join(keys, key, "left_anti")
             return self.write(name, kept.unionByName(batch.select(*spec.columns)))
         ranged_batch = self._ranged(name, batch)
-        touched = ranged_batch.select(RANGE).distinct()
+        touched = keys.select(key_range(key, self.width).alias(RANGE)).distinct()
         current = self._stored(name).join(touched, RANGE, "left_semi")
-        kept = current.join(ranged_batch.select(key), key, "left_anti")
+        kept = current.join(keys, key, "left_anti")
         merged = kept.select(*spec.columns).unionByName(ranged_batch.select(*spec.columns))
         staged = self._stage(name, merged)
         self.publish(name, staged)
