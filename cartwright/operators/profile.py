@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwright.functions import parse_percent_strict, recompute_item_total
 from cartwright.model import EXPORT_COLUMNS
@@ -326,5 +325,3 @@ def preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFr
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *df.columns)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"Column", "DataFrame", "Window", "F", "T"}]
