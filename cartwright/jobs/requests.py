@@ -58,23 +58,23 @@ def update_key_cascade(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def apply_entity_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all requests in request order, each against the state the
-    earlier ones left.
+def apply_in_order(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame,
+                   work: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Apply requests in request order, each against the state the earlier
+    ones left; returns (request_id, outcome, rows_changed) and the tables.
 
     Only the rows some request can read or change (its footprint) take part:
     the requests are played on that slice in rounds, and the slice is merged
-    back into the full tables once at the end. Each round applies every
-    pending request that is the earliest pending one on all keys it touches
-    (such requests commute), so the number of rounds is the longest chain of
-    requests on shared keys, not the number of requests. Each round's slice
-    is written to the work folder, which cuts the lineage.
+    back with the untouched rest at the end. Each round applies every
+    pending request that conflicts with no earlier pending one (see
+    ``operators.requests.ready_requests``); such requests commute, so the
+    number of rounds is the longest chain of conflicting requests, not the
+    number of requests. Each round's slice is written under ``work``, which
+    cuts the lineage.
     """
-    work = work_dir(spark, "entity-requests")
-    reqs = _requests(spark, root)
-    reqs.write.parquet(f"{work}/requests")
+    requests.write.parquet(f"{work}/requests")
     reqs = spark.read.parquet(f"{work}/requests")
-    inside, outside = R.split_footprint(read_stored(spark, root), R.footprint_keys(reqs))
+    inside, outside = R.split_footprint(tables, R.footprint_keys(reqs))
     state = inside
     pending = R.with_positions(reqs)
     done = []
@@ -95,11 +95,21 @@ def apply_entity_requests(spark: SparkSession, root: str) -> DataFrame:
             df.write.parquet(f"{path}/{t}")
         state = {t: spark.read.schema(SPECS[t].schema()).parquet(f"{path}/{t}") for t in SPECS}
         pending = pending.join(judged.select("pos"), "pos", "left_anti")
-    store = TableStore(spark, f"{work}/tables", base=stored_paths(root))
-    for t in SPECS:
-        store.write(t, outside[t].unionByName(state[t]))
+    final = {t: outside[t].unionByName(state[t]) for t in SPECS}
     if not done:
-        return spark.createDataFrame([], "request_id bigint, outcome string, rows_changed bigint")
-    results = spark.read.parquet(*done)
-    return results.select("request_id", "outcome", (F.col("rows_main") + F.col("rows_child")).alias("rows_changed"))
+        return spark.createDataFrame([], "request_id bigint, outcome string, rows_changed bigint"), final
+    results = spark.read.parquet(*done).select(
+        "request_id", "outcome", (F.col("rows_main") + F.col("rows_child")).alias("rows_changed")
+    )
+    return results, final
 
+
+def apply_entity_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all delete and re-key requests in request order, each against
+    the state the earlier ones left, and publish the four tables once."""
+    work = work_dir(spark, "entity-requests")
+    results, final = apply_in_order(spark, read_stored(spark, root), _requests(spark, root), work)
+    store = TableStore(spark, f"{work}/tables", base=stored_paths(root))
+    for t in SPECS:
+        store.write(t, final[t])
+    return results

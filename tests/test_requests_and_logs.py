@@ -20,6 +20,7 @@ CHILD = {"customer": ("sales", "customer_id"), "product": ("sale_items", "produc
 
 
 def brute_force_requests(tables: dict[str, list[dict]], reqs: list[dict]) -> dict[int, tuple[str, int]]:
+    # Changes ``tables`` in place to the final state.
     """Apply requests one by one on Python lists."""
     out = {}
     for r in sorted(reqs, key=lambda r: (r["requested_at"], r["request_id"])):
@@ -57,12 +58,19 @@ def brute_force_requests(tables: dict[str, list[dict]], reqs: list[dict]) -> dic
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
 def test_ordered_requests_match_one_by_one(spark, data_dir, folder):
+    from cartwright.session import work_dir
+
     root = os.path.join(data_dir, folder)
-    got = {r.request_id: (r.outcome, r.rows_changed) for r in requests.apply_entity_requests(spark, root).collect()}
     stored = read_stored(spark, root)
+    reqs_df = R.distinct_requests(read_dataset(spark, root, "entity_requests"))
+    results, final = requests.apply_in_order(spark, stored, reqs_df, work_dir(spark, "requests-test"))
+    got = {r.request_id: (r.outcome, r.rows_changed) for r in results.collect()}
     tables = {n: [r.asDict() for r in stored[n].select(*SPECS[n].columns).collect()] for n in SPECS}
-    reqs = [r.asDict() for r in R.distinct_requests(read_dataset(spark, root, "entity_requests")).collect()]
+    reqs = [r.asDict() for r in reqs_df.collect()]
     assert got == brute_force_requests(tables, reqs)
+    for n in SPECS:
+        want = sorted((tuple(row[c] for c in SPECS[n].columns) for row in tables[n]), key=str)
+        assert sorted((tuple(r) for r in final[n].select(*SPECS[n].columns).collect()), key=str) == want, n
 
 
 def test_chained_rekey_and_delete_after_rekey(spark):
