@@ -177,3 +177,31 @@ def test_init_tables_creates_empty_typed_tables(spark):
     for name, spec in SPECS.items():
         df = store.read(name)
         assert df.count() == 0 and df.schema == spec.schema()
+
+
+def test_requests_judged_alone_match_brute_force(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    stored = read_stored(spark, root)
+    tables = {n: [r.asDict() for r in stored[n].select(*SPECS[n].columns).collect()] for n in SPECS}
+    reqs = [r.asDict() for r in R.distinct_requests(read_dataset(spark, root, "entity_requests")).collect()]
+
+    def alone(r):
+        ptab, pkey = PARENT[r["entity"]]
+        ctab, ccol = CHILD[r["entity"]]
+        own = sum(1 for row in tables[ptab] if row[pkey] == r["target_id"])
+        refs = sum(1 for row in tables[ctab] if row[ccol] == r["target_id"])
+        if r["action"] == "delete" and r["entity"] == "sale":
+            return ("deleted" if own else "not_found", own, refs)
+        if r["action"] == "delete":
+            outcome = "not_found" if not own else "restricted" if refs else "deleted"
+            return (outcome, own if outcome == "deleted" else 0, 0)
+        new_used = any(row[pkey] == r["new_id"] for row in tables[ptab])
+        outcome = "not_found" if not own else "conflict" if r["new_id"] is None or new_used else "applied"
+        return (outcome, own if outcome == "applied" else 0, refs if outcome == "applied" else 0)
+
+    want = {r["request_id"]: alone(r) for r in reqs}
+    got = {r.request_id: (r.outcome, r.rows_deleted, 0) for r in requests.delete_restrict(spark, root).collect()}
+    got.update({r.request_id: (r.outcome, r.sale_rows, r.item_rows) for r in requests.delete_cascade(spark, root).collect()})
+    got.update({r.request_id: (r.outcome, r.rows_rekeyed, r.child_rows)
+                for r in requests.update_key_cascade(spark, root).collect()})
+    assert got == want
