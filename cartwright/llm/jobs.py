@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.llm.decontamination import find_benchmark_items
 from cartwright.llm.licenses import scan_licenses
+from cartwright.llm.mixing import mix_sources
 from cartwright.llm.near_duplicates import group_near_duplicates
 from cartwright.llm.quality import fit_quality, score_quality
+from cartwright.llm.substring_dedup import remove_repeated_passages
 from cartwright.llm.texts import read_table, remainder
 from cartwright.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -59,3 +62,22 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most 3 bits."""
     return group_near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without passages of earlier ones."""
+    parsed = remove_repeated_passages(read_table(spark, tables_dir, "documents"), window=13)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return parsed.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item."""
+    return find_benchmark_items(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with every source at the square root of its size."""
+    return mix_sources(read_table(spark, tables_dir, "documents"))

@@ -26,6 +26,7 @@ _PLAIN = bytes(
     for b in range(256)
 )
 _BASE = 0x9E3779B97F4A7C15  # odd, so its powers have inverses modulo 2**64
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -46,10 +47,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """base**0 .. base**(n-1) modulo 2**64, kept for the next text."""
+    if len(_POWERS.get(base, ())) < n:
+        powers = np.full(max(1 << 16, 2 * n), base, np.uint64)
+        powers[0] = 1
+        _POWERS[base] = np.cumprod(powers, dtype=np.uint64)
+    return _POWERS[base][:n]
 
 
 class RollingWords:
@@ -66,7 +73,7 @@ class RollingWords:
         self.starts = np.concatenate([[0], self.ends[:-1] + 1]).astype(np.int64)[: self.n]
         terms = (data.astype(np.uint64) + np.uint64(1)) * _powers(len(data), _BASE)
         self.prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-        self.unshift = _powers(len(data), pow(_BASE, -1, 1 << 64))
+        self.unshift = _powers(len(data), _INVERSE)
 
     def runs(self, k: int) -> np.ndarray:
         """Hash of words i..i+k-1 for every i that has k words."""
