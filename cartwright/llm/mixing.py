@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cartwright.llm.components import settle
 
@@ -32,7 +33,7 @@ def poisson_table(mean: float) -> list[float]:
     return np.minimum(np.cumsum(np.exp(log_p)), 1.0).tolist()
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def _poisson_tables(means: pd.Series) -> pd.Series:
     return means.map(poisson_table)
 
