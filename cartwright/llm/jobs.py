@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm.decontamination import find_benchmark_items
+from cartwright.llm.fingerprints import fingerprint_text, hash_of, likeness, winnow, with_next
+from cartwright.llm.language_model import fit_language_model, score_texts
 from cartwright.llm.licenses import scan_licenses
+from cartwright.llm.line_dedup import repeated_lines
 from cartwright.llm.mixing import mix_sources
 from cartwright.llm.near_duplicates import group_near_duplicates
 from cartwright.llm.quality import fit_quality, score_quality
@@ -81,3 +84,43 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus with every source at the square root of its size."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it.
+
+    The edited text ends in the start of the next document instead of its own
+    last quarter, which shows how well fingerprints keep what two texts share.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_next(texts, lambda rows: winnow(rows, "text", "own"))
+    n, changed = F.length("text"), F.floor(F.length("text") / 4).cast("int")
+    kept, added = F.substring("text", F.lit(1), n - changed), F.substring("following.text", F.lit(1), changed)
+    rows = winnow(rows.withColumn("edited_text", F.concat(kept, added)), "edited_text", "edited")
+    own, edited, following = (F.transform(c, hash_of) for c in ("own", "edited", "following.own"))
+    return rows.select(
+        "doc_id",
+        n.cast("bigint").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        fingerprint_text("own").alias("fingerprint"),
+        fingerprint_text("edited").alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, following).alias("near_next"),
+    )
+
+
+def repeated_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one, and the one that stays."""
+    return repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    model = fit_language_model(documents.where(~held_out))
+    tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", tokens, "base_score", "score"
+    )

@@ -20,12 +20,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from cartwright.llm.texts import RollingWords, spaced_words
+from cartwright.llm.texts import RollingWords, block_number, spaced_words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -126,25 +126,6 @@ def _parse_block(window: int, ranges: int, schema: pa.Schema):
     return parse
 
 
-def _block_number(documents: DataFrame, blocks: int) -> Column:
-    """Numbers that rise with doc_id and split the rows about evenly.
-
-    Quantiles cut the ids into at most 256 slices; each slice is cut into
-    blocks of equal width.
-    """
-    slices = min(256, blocks)
-    share = [i / slices for i in range(slices + 1)]
-    edges = documents.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, share)), 100 * slices)).first()[0]
-    edges = sorted(set(edges or []))
-    if len(edges) < 2:
-        return F.lit(0).cast("bigint")
-    edges[0], per_slice, doc_id = edges[0] - 1, -(-blocks // slices), F.col("doc_id")
-    inner, every = F.array(*map(F.lit, edges[1:-1])), F.array(*map(F.lit, edges))
-    part = F.size(F.filter(inner, lambda edge: edge < doc_id)) if edges[1:-1] else F.lit(0)
-    low, high = F.get(every, part), F.get(every, part + 1)
-    return F.coalesce(part * per_slice + F.floor((doc_id - low - 1) * per_slice / (high - low)), F.lit(0)).cast("bigint")
-
-
 def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     """Every document without the words that a smaller doc_id already holds.
 
@@ -158,7 +139,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     texts = documents.select("doc_id", "text")
     blocks = max(1, -(-texts.count() // BLOCK))
     ranges = max(8, round(blocks * RANGES_PER_BLOCK))
-    dealt = texts.withColumn("block", _block_number(texts, blocks)).groupBy("block")
+    dealt = texts.withColumn("block", block_number(texts, blocks)).groupBy("block")
     answers = (
         dealt.applyInArrow(_index_block(window, ranges), "block bigint, range bigint, hashes binary")
         .groupBy("range")
