@@ -45,6 +45,12 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Settled rows, sent to every executor if they are few; else joined by shuffle."""
+    rows = settle(rows)
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def connect(links: DataFrame) -> DataFrame:
     """(item, root) for every linked item but the smallest of its component.
 

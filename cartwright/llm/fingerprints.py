@@ -11,8 +11,6 @@ the hash in front, so that ``least`` compares the hash first.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +62,8 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(either == 0, 1.0).otherwise(F.coalesce(both / F.nullif(either, F.lit(0)), F.lit(0.0)))
 
 
-def with_next(documents: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``prepare(documents)`` and ``following``: the row of the next larger doc_id.
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """Add ``next_text``: the text of the next larger doc_id.
 
     After the largest comes the smallest. Rows are sorted in slices of ids;
     each slice also gets the first row of the one after it. Equal ids are
@@ -82,11 +80,8 @@ def with_next(documents: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -
     rows = placed.withColumn("borrowed", F.lit(0)).unionByName(
         documents.join(firsts, "doc_id").withColumn("borrowed", F.lit(1))
     )
-    rows = prepare(rows)  # only now, so that it runs once a row
-    following = F.lead(F.struct(*(c for c in rows.columns if c not in ("slice", "borrowed")))).over(
-        Window.partitionBy("slice").orderBy("borrowed", "doc_id", "text")
-    )
-    return rows.withColumn("following", following).where("borrowed = 0").drop("slice", "borrowed")
+    following = F.lead("text").over(Window.partitionBy("slice").orderBy("borrowed", "doc_id", "text"))
+    return rows.withColumn("next_text", following).where("borrowed = 0").drop("slice", "borrowed")
 
 
 def fingerprint_text(kept: str) -> Column:

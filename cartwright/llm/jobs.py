@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm.decontamination import find_benchmark_items
-from cartwright.llm.fingerprints import fingerprint_text, hash_of, likeness, winnow, with_next
+from cartwright.llm.fingerprints import fingerprint_text, hash_of, likeness, winnow, with_next_text
 from cartwright.llm.language_model import fit_language_model, score_texts
 from cartwright.llm.licenses import scan_licenses
 from cartwright.llm.line_dedup import repeated_lines
@@ -94,11 +94,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = read_table(spark, tables_dir, "documents")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(texts, lambda rows: winnow(rows, "text", "own"))
+    rows = with_next_text(texts)
     n, changed = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    kept, added = F.substring("text", F.lit(1), n - changed), F.substring("following.text", F.lit(1), changed)
-    rows = winnow(rows.withColumn("edited_text", F.concat(kept, added)), "edited_text", "edited")
-    own, edited, following = (F.transform(c, hash_of) for c in ("own", "edited", "following.own"))
+    kept, added = F.substring("text", F.lit(1), n - changed), F.substring("next_text", F.lit(1), changed)
+    rows = rows.withColumn("edited_text", F.concat(kept, added))
+    for text, kept_hashes in (("text", "own"), ("edited_text", "edited"), ("next_text", "following")):
+        rows = winnow(rows, text, kept_hashes)
+    own, edited, following = (F.transform(c, hash_of) for c in ("own", "edited", "following"))
     return rows.select(
         "doc_id",
         n.cast("bigint").alias("n_chars"),
