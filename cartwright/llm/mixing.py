@@ -79,6 +79,6 @@ def mix_sources(
     copies = F.size(F.filter(chances["chances"], lambda chance: chance <= u))
     drawn = documents.join(chances, documents["source"].eqNullSafe(chances["from_source"])).where(copies > 0)
     repeated = drawn.select(
-        *(documents[c] for c in documents.columns if c != "copy"), F.explode(F.sequence(F.lit(1), copies)).alias("copy")
+        *(documents[f"`{c}`"] for c in documents.columns if c != "copy"), F.explode(F.sequence(F.lit(1), copies)).alias("copy")
     )
     return repeated.orderBy(uniform(seed + 1, "doc_id", "source", "copy"))

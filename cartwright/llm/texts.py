@@ -127,7 +127,7 @@ def block_number(documents: DataFrame, blocks: int) -> Column:
     Quantiles cut the ids into at most 256 slices; each slice is cut into
     blocks of equal width.
     """
-    slices = min(256, blocks)
+    slices = max(1, min(256, blocks))
     share = [i / slices for i in range(slices + 1)]
     edges = documents.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, share)), 100 * slices)).first()[0]
     edges = sorted(set(edges or []))

@@ -33,10 +33,10 @@ CUT = 0.3
 
 
 def terms_of(text: str | None) -> set[bytes]:
-    """The first six and the first four bytes of every word, so that one term
-    covers the endings of an insult."""
-    starts = {word[:6] for word in plain_words(text)}
-    return starts | {start[:4] for start in starts}
+    """The first eight, six and four bytes of every word: short starts cover all
+    endings of an insult, longer ones tell it from an innocent relative."""
+    starts = {word[:8] for word in plain_words(text)}
+    return starts.union({start[:6] for start in starts}, {start[:4] for start in starts})
 
 
 @dataclass
@@ -65,7 +65,7 @@ def _in_context(text: str | None) -> tuple:
     """The terms of a text, each with a hash of the word before it."""
     before, found = b"", {}
     for word in plain_words(text):
-        found[word[:6]] = found[word[:4]] = zlib.crc32(before)
+        found[word[:8]] = found[word[:6]] = found[word[:4]] = zlib.crc32(before)
         before = word
     return ([{"term": term, "context": context} for term, context in found.items()],)
 
@@ -97,10 +97,11 @@ def mine_terms(documents: DataFrame, labels: DataFrame, sample: int, most: int)
     vague = {
         start
         for term, r in found.items()
-        if (start := term[:4]) != term and start in found
+        for start in (term[:4], term[:6])
+        if start != term and start in found
         if found[start]["other"] > r["other"] and r["toxic"] > 0.8 * found[start]["toxic"]
     }
-    return sorted((found.keys() - vague) | {word.encode()[:6] for word in INSULTS})
+    return sorted((found.keys() - vague) | {word.encode()[:8] for word in INSULTS})
 
 
 def vote_counts(documents: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +138,12 @@ class LabelModel:
         return 1 / (1 + np.exp(-odds))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 100) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 3) -> LabelModel:
     """Fit the label model to vote combinations and their counts by
-    expectation maximization, starting from "toxic if any lexicon fires"."""
+    expectation maximization, starting from "toxic if any lexicon fires".
+
+    A few rounds suffice; more would explain rare voters away as noise.
+    """
     size = LEXICONS + len(PATTERNS)
     model = LabelModel(min(max(prior, 1e-3), 0.5), np.full(size, 0.2), np.full(size, 1e-3), np.zeros((size, size)))
     if not len(counts):
