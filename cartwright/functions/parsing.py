@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cartwright.model import MISSING_TOKENS, MONEY
 
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DATE_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?$"
-_COMPACT_RE = r"^[0-9]{8}$"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DECIMAL_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
+_COMPACT_RE = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def parse_money(c: Column | str) -> Column:
     long; the final cast gives null from 100000000 on.
     """
     t = F.trim(_col(c))
-    cut = F.regexp_replace(t, r"^(-?[0-9]+\.[0-9]{3})[0-9]+$", "$1")
+    cut = F.regexp_replace(t, r"^(-?[0-9]+\.[0-9]{3})[0-9]+\z", "$1")
     return F.when(t.rlike(_DECIMAL_RE), F.round(cut.try_cast("decimal(18,3)"), 2).try_cast(MONEY))
 
 

@@ -43,3 +43,9 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 def domain_violations(spark: SparkSession, root: str) -> DataFrame:
     """Raw line values that cannot enter the target tables."""
     return _domain(conform_keeping_raw(read_lines(spark, root)))
+
+
+def reconcile_stored_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sales whose total differs from their stored items."""
+    t = read_stored(spark, root)
+    return I.reconcile_stored_totals(t["sales"], t["sale_items"])

@@ -20,20 +20,9 @@ def scan_csv_drops(spark: SparkSession, root: str) -> DataFrame:
 
 def land_csv_drops(spark: SparkSession, root: str) -> DataFrame:
     """Land the drops into a landed line table, quarantining malformed
-    records; landing the same drops again appends nothing."""
+    records."""
     work = work_dir(spark, "land-drops")
-    drops = _drops(spark, root)
-    first = C.land_drops(drops, f"{work}/flat_lines", f"{work}/quarantine")
-    first_rows = first.count()
-    again = C.land_drops(drops, f"{work}/flat_lines", f"{work}/quarantine")
-    if again.count() != 0:
-        raise RuntimeError("a landed drop was appended twice")
-    from cartwright.model import RAW_LINE_SCHEMA
-
-    table = spark.read.schema(RAW_LINE_SCHEMA).parquet(f"{work}/flat_lines")
-    if table.count() != first_rows:
-        raise RuntimeError("landing table does not match the appended rows")
-    return table
+    return C.land_drops(_drops(spark, root), f"{work}/flat_lines", f"{work}/quarantine")
 
 
 def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,12 @@ def stale_products(spark: SparkSession, root: str) -> DataFrame:
     return Q.stale_rows(read_stored(spark, root)["products"].select(*PRODUCTS.columns), current, "product_id")
 
 
+def stale_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sales that a reload of the lines would change."""
+    current = N.build_sales(_lines(spark, root))
+    return Q.stale_rows(read_stored(spark, root)["sales"].select(*current.columns), current, "sale_id")
+
+
 def daily_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per sale date, lines breaking each rule and whether the day loads."""
     return Q.daily_quality_scorecard(_lines(spark, root))

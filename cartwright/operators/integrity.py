@@ -132,3 +132,18 @@ def _any_null(columns: list[str]):
         term = F.col(c).isNull()
         cond = term if cond is None else cond | term
     return cond
+
+
+def reconcile_stored_totals(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Stored sales whose total is missing or not the sum of their stored items.
+
+    Repeated rows count as they are stored; a sale without items sums to 0.
+    """
+    sums = items.groupBy("sale_id").agg(F.sum("item_total").alias("total"), F.count(F.lit(1)).alias("n"))
+    joined = sales.select("sale_id", "total_amount").join(sums, "sale_id", "left").select(
+        "sale_id",
+        "total_amount",
+        F.coalesce("total", F.lit(0)).cast("decimal(20,2)").alias("items_total"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("items"),
+    )
+    return joined.where(~F.col("total_amount").eqNullSafe(F.col("items_total")))

@@ -70,7 +70,7 @@ def _with_positions(stats: DataFrame, df: DataFrame, columns: list[str]) -> Data
 def profile_lines(df: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> DataFrame:
     """All column measures in one job: type, filled count, cardinality,
     missing share, constancy and cardinality band."""
-    stats = _with_positions(column_stats(df, columns), df, columns)
+    stats = _with_positions(_stats_or_empty(df, columns), df, columns)
     n = F.col("rows")
     distinct_pct = _pct(F.col("distinct_values"), n)
     missing = n - F.col("non_null")
@@ -89,15 +89,17 @@ def profile_lines(df: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> DataFra
 
 
 def _stats_or_empty(df: DataFrame, columns: list[str]) -> DataFrame:
-    """column_stats with a row for every column, even on an empty input."""
+    """column_stats with a row for every column, also one without any value."""
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     stats = column_stats(df, columns)
+    # One row per column, so the window that fills in the row count is bounded.
+    rows = F.coalesce(F.max("rows").over(Window.partitionBy()), F.lit(0))
     return F.broadcast(names).join(stats, "column_name", "left").select(
         "column_name",
         F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
         F.coalesce("non_null", F.lit(0)).alias("non_null"),
         "value",
-        "rows",
+        rows.alias("rows"),
     )
 
 
@@ -109,7 +111,7 @@ def column_info(df: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> DataFrame
 
 def column_cardinality(df: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> DataFrame:
     """Distinct non-null values per column and their percent of all rows."""
-    s = column_stats(df, columns)
+    s = _stats_or_empty(df, columns)
     return s.select(
         "column_name",
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
@@ -149,8 +151,6 @@ def rank_by_cardinality(df: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> D
 def missing_values(df: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> DataFrame:
     """Null count and percent per column, only columns with some nulls."""
     s = _stats_or_empty(df, columns)
-    n = F.max("rows").over(Window.partitionBy())
-    s = s.withColumn("rows", F.coalesce(n, F.lit(0)))
     missing = F.col("rows") - F.col("non_null")
     return s.where(missing > 0).select(
         "column_name", missing.cast("bigint").alias("missing"), _pct(missing, F.col("rows")).alias("missing_pct")

@@ -83,9 +83,12 @@ def judge(tables: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
 
 
 def _mapping(judged: DataFrame, entity: str, col: str) -> DataFrame:
-    return judged.where((F.col("outcome") == "applied") & (F.col("entity") == entity)).select(
-        F.col("target_id").alias(col), F.col("new_id").alias(f"_new_{col}")
-    )
+    """Old and new key of each applied re-key. Of requests for one target, and
+    of those for one new key, the earliest counts, so keys stay unique."""
+    applied = judged.where((F.col("outcome") == "applied") & (F.col("entity") == entity))
+    order = F.struct("requested_at", "request_id")
+    once = applied.groupBy("target_id").agg(F.min_by("new_id", order).alias("new_id"), F.min(order).alias("order"))
+    return once.groupBy(F.col("new_id").alias(f"_new_{col}")).agg(F.min_by("target_id", "order").alias(col))
 
 
 def _deleted(judged: DataFrame, entity: str, col: str, outcomes: tuple[str, ...]) -> DataFrame:

@@ -37,6 +37,10 @@ REPORT_SCHEMA = (
 )
 
 
+# A stored amount has eight digits before the decimal point.
+MONEY_LIMIT = 100_000_000
+
+
 class EmptySliceError(RuntimeError):
     """A load run under on_empty='error' found no lines for its date."""
 
@@ -59,7 +63,7 @@ def checked_lines(raw: DataFrame, recompute: bool = False) -> DataFrame:
     """
     c = conform_lines(raw)
     if recompute:
-        c = c.withColumn("item_total", recompute_item_total().cast("decimal(10,2)"))
+        c = c.withColumn("item_total", recompute_item_total().try_cast("decimal(10,2)"))
     return c.withColumn("_rejected", is_rejected())
 
 
@@ -138,7 +142,8 @@ def run_day_load(
             if on_empty == "error":
                 raise EmptySliceError(f"no lines for {iso}")
             return DayLoad(day, "no_data", rows_read, 0)
-        if rejected:
+        totals = day_slice.groupBy("sale_id").agg(F.sum("item_total").alias("total"))
+        if rejected or not totals.where(F.abs("total") >= MONEY_LIMIT).isEmpty():
             return DayLoad(day, "rejected", rows_read, slice_rows)
         counts = {
             "customers": day_slice.select(*CUSTOMERS.columns).distinct().count(),

@@ -88,9 +88,13 @@ class TableStore:
         spec = SPECS[name]
         return df.select(*spec.columns).withColumn(RANGE, key_range(spec.key, self.width))
 
+    def _grouped(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows sorted into tasks by key, so that a range gets few files."""
+        return self._ranged(name, df).repartitionByRange(RANGE, SPECS[name].key)
+
     def _stage(self, name: str, df: DataFrame) -> str:
         staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        self._ranged(name, df).write.partitionBy(RANGE).parquet(staged)
+        self._grouped(name, df).write.partitionBy(RANGE).parquet(staged)
         return staged
 
     def publish(self, name: str, staged: str, whole: bool = False) -> None:
@@ -101,7 +105,7 @@ class TableStore:
         conf.set("spark.sql.sources.partitionOverwriteMode", "static" if whole else "dynamic")
         try:
             rows = self.spark.read.schema(self._schema(name)).parquet(staged)
-            rows.write.mode("overwrite").partitionBy(RANGE).parquet(self.path(name))
+            rows.repartitionByRange(RANGE, SPECS[name].key).write.mode("overwrite").partitionBy(RANGE).parquet(self.path(name))
         finally:
             conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -113,7 +117,7 @@ class TableStore:
         loses nothing. An existing table is replaced through staging.
         """
         if not self.initialized(name):
-            self._ranged(name, df).write.mode("overwrite").partitionBy(RANGE).parquet(self.path(name))
+            self._grouped(name, df).write.mode("overwrite").partitionBy(RANGE).parquet(self.path(name))
             return self.path(name)
         staged = self._stage(name, df)
         self.publish(name, staged, whole=True)

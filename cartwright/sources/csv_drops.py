@@ -1,74 +1,80 @@
 """CSV drops: whole files stored one per row (file_key, landed_at, content).
 
-Records are split inside the tasks with Python's csv reader, one file at a
-time (a drop holds a few hundred records), so Spark spreads the files over
-the executors and never moves a file's records through the driver. Columns
-are bound by header name: order does not matter, unknown columns are
-ignored and a column missing from the header reads as null.
+Records and fields are cut by regular expressions inside Spark's own
+expressions. Columns are bound by header name: order does not matter, unknown
+columns are ignored and a column missing from the header reads as null.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions import missing_to_null
-from cartwright.model import EXPORT_COLUMNS, ID_COLUMNS, INT_COLUMNS, MISSING_TOKENS
-
-_MISSING = set(MISSING_TOKENS)
-
-# The record splitter runs in the Python workers; shipping this module by
-# value lets it run where the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PARSED_SCHEMA = (
-    "file_key string, landed_at timestamp_ntz, record_no bigint, fields int, header_fields int, "
-    + ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
-)
-
-
-def _split_file(file_key: str, landed_at, content: str) -> list[tuple]:
-    reader = csv.reader(io.StringIO(content, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return []
-    index = {name: i for i, name in enumerate(header)}
-    positions = [index.get(c) for c in EXPORT_COLUMNS]
-    out = []
-    for n, rec in enumerate(reader, start=1):
-        ok = len(rec) == len(header)
-        values = [
-            (None if p is None or rec[p] in _MISSING else rec[p]) if ok else None for p in positions
-        ]
-        out.append((file_key, landed_at, n, len(rec), len(header), *values))
-    return out
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["file_key", "landed_at", "record_no", "fields", "header_fields", *EXPORT_COLUMNS]
-    for pdf in batches:
-        rows = []
-        for fk, la, content in zip(pdf["file_key"], pdf["landed_at"], pdf["content"]):
-            rows.extend(_split_file(fk, la, content))
-        yield pd.DataFrame(rows, columns=cols)
+from cartwright.model import EXPORT_COLUMNS, ID_COLUMNS, INT_COLUMNS, RAW_LINE_SCHEMA
 
+QUARANTINE_SCHEMA = "file_key string, record_no bigint, fields int, header_fields int, landed_at timestamp_ntz"
 
-def parse_drops(drops: DataFrame) -> DataFrame:
-    """Every record of every drop: file_key, landed_at, record_no (1-based,
-    malformed ones counted), field counts and the 29 export columns as text.
+# A record ends at a CRLF outside quotes. Possessive quantifiers never go back,
+# so neither time nor stack grows with the length of a field.
+_RECORD = r'((?:[^"\r]++|"(?:[^"]++|"")*+"|\r(?!\n)|")*+)(?:\r\n|\z)'
+# A field follows a comma; the caller puts one before the first field.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
-    A row holds a whole file; the Arrow batches that carry rows to the
-    workers are capped in bytes (spark.sql.execution.arrow.maxBytesPerBatch,
-    64 MB by default), so large files do not pile up in one Python worker.
+
+def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files at a path as drops: one row per file, in one piece.
+
+    Meant for daily files of up to some hundred megabytes. Files whose lines
+    end in a bare line feed are brought to CRLF.
     """
-    return drops.select("file_key", "landed_at", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    files = spark.read.text(path, wholetext=True)
+    bare = F.instr("value", "\r\n") == 0
+    return files.select(
+        F.col("_metadata.file_path").alias("file_key"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.when(bare, F.replace("value", F.lit("\n"), F.lit("\r\n"))).otherwise(F.col("value")).alias("content"),
+    )
+
+
+def parse_drops(drops: DataFrame) -> DataFrame:
+    """Every record of every drop: file_key, landed_at, record_no (1-based,
+    malformed ones counted), field counts and the 29 export columns as text,
+    null in records whose field count differs from the header's."""
+    records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
+    # The pattern also matches the nothing that follows the last line break.
+    files = drops.select("file_key", "landed_at", records.alias("records")).select(
+        "file_key",
+        "landed_at",
+        F.transform(_fields(F.get("records", F.lit(0))), _unquoted).alias("header"),
+        F.slice("records", F.lit(2), F.greatest(F.size("records") - 2, F.lit(0))).alias("records"),
+    )
+    rows = files.select("file_key", "landed_at", "header", F.posexplode("records").alias("place", "record"))
+    rows = rows.withColumn("values", F.when(F.col("record") == "", F.array()).otherwise(_fields(F.col("record"))))
+    whole = F.size("values") == F.size("header")
+
+    def value(name: str) -> Column:
+        place = F.array_position("header", name).cast("int")
+        return F.when(whole & (place > 0), missing_to_null(_unquoted(F.get("values", place - 1)))).alias(name)
+
+    return rows.select(
+        "file_key",
+        "landed_at",
+        (F.col("place") + 1).cast("bigint").alias("record_no"),
+        F.size("values").alias("fields"),
+        F.size("header").alias("header_fields"),
+        *[value(c) for c in EXPORT_COLUMNS],
+    )
 
 
 def scan_drops(drops: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def malformed_records(drops: DataFrame) -> DataFrame:
 
 def _integer(c: str, type_: str):
     t = F.col(c)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast(type_))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast(type_))
 
 
 def as_flat_lines(parsed: DataFrame) -> DataFrame:
@@ -110,41 +116,45 @@ def as_flat_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _seen_files(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """Names of the files that a table at ``path`` holds rows of; none without a table."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(F.col(key).alias("file_key"))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file_key string")
+
+
 def land_drops(drops: DataFrame, lines_path: str, quarantine_path: str) -> DataFrame:
     """Append newly arrived drops to the landed line table at ``lines_path``.
 
-    Files already present there (by src_file) are skipped, so landing the
-    same drop twice appends nothing. Malformed records go to
-    ``quarantine_path``. Returns the rows appended by this run.
+    Files that either table already holds are skipped, so landing the same
+    drop twice adds nothing. Malformed records go to ``quarantine_path``.
+    Returns the rows appended by this run.
     """
     spark = drops.sparkSession
-    from cartwright.model import RAW_LINE_SCHEMA
-
-    try:
-        landed = spark.read.schema(RAW_LINE_SCHEMA).parquet(lines_path).select("src_file").distinct()
-        fresh = drops.join(landed, drops["file_key"] == landed["src_file"], "left_anti")
-    except Exception as err:  # no table yet: everything is new
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        fresh = drops
+    landed = _seen_files(spark, lines_path, RAW_LINE_SCHEMA, "src_file")
+    refused = _seen_files(spark, quarantine_path, QUARANTINE_SCHEMA, "file_key")
+    fresh = drops.join(landed.union(refused).distinct(), "file_key", "left_anti")
     parsed = parse_drops(fresh).persist()
     try:
         new_lines = as_flat_lines(parsed)
+        batch_files = spark.createDataFrame(new_lines.select("src_file").distinct().collect(), "src_file string")
+        new_lines.write.mode("append").parquet(lines_path)
         parsed.where(F.col("fields") != F.col("header_fields")).select(
             "file_key", "record_no", "fields", "header_fields", "landed_at"
         ).write.mode("append").parquet(quarantine_path)
-        batch_files = new_lines.select("src_file").distinct()
-        new_lines.write.mode("append").parquet(lines_path)
     finally:
         parsed.unpersist()
     table = spark.read.schema(RAW_LINE_SCHEMA).parquet(lines_path)
-    return table.join(batch_files, "src_file", "left_semi")
+    return table.join(batch_files, "src_file", "left_semi").select(*table.columns)
 
 
-_INT_RE = r"^-?[0-9]+$"
-_NUM_RE = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INT_RE = r"^-?[0-9]+\z"
+_NUM_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def infer_types(scanned: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> DataFrame:

@@ -9,10 +9,8 @@ are bound by header name, so their order and any extra column do not matter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartwright.functions import missing_to_null
-from cartwright.model import EXPORT_COLUMNS
+from cartwright.sources.csv_drops import as_flat_lines, parse_drops, read_drop_files
 
 
 def _reader(spark: SparkSession, multiline: bool):
@@ -31,22 +29,11 @@ def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -
     return _reader(spark, multiline).option("inferSchema", True).csv(path)
 
 
-def read_csv_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read sale lines as text, bound by header name, missing-value text as null.
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Sale lines of the CSV files at a path, in the landed line layout, ready
+    to be typed and loaded.
 
-    Adds src_file (the file's path), landed_at (the file's modification
-    time) and _ord, an increasing position that keeps each file's record
-    order. A column missing from a file's header reads as null.
+    Each file's columns are bound by its own header. src_file is the file's
+    path, src_row its record number and landed_at its modification time.
     """
-    df = _reader(spark, multiline).csv(path)
-    present = set(df.columns)
-    cols = [
-        (missing_to_null(F.col(f"`{c}`")) if c in present else F.lit(None).cast("string")).alias(c)
-        for c in EXPORT_COLUMNS
-    ]
-    return df.select(
-        *cols,
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_ord"),
-    )
+    return as_flat_lines(parse_drops(read_drop_files(spark, path)))

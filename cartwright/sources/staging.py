@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from cartwright.model import CONFORMED_SCHEMA
 
 
+# JSON keeps milliseconds unless told otherwise.
+_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 @dataclass
 class Staged:
     path: str
@@ -30,7 +34,7 @@ def stage_slice(df: DataFrame, staging_root: str, day: _dt.date) -> Staged:
     hand to the load task, and the read-back frame.
     """
     path = f"{staging_root.rstrip('/')}/day={day.isoformat()}"
-    df.select(*[f.name for f in CONFORMED_SCHEMA.fields]).write.mode("overwrite").json(path)
-    back = df.sparkSession.read.schema(CONFORMED_SCHEMA).json(path)
+    df.select(*[f.name for f in CONFORMED_SCHEMA.fields]).write.mode("overwrite").option("timestampNTZFormat", _MICROS).json(path)
+    back = df.sparkSession.read.schema(CONFORMED_SCHEMA).option("timestampNTZFormat", _MICROS).json(path)
     rows = back.count()
     return Staged(path, rows, "success" if rows else "no_data", back)

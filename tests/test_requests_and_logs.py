@@ -161,9 +161,9 @@ def test_csv_files_read_by_header_name(spark, tmp_path):
     # Made-up export for the test: reordered columns, an extra column, a quoted comma.
     path = tmp_path / "export.csv"
     path.write_text('sale_id,item_id,note,first_name,quantity\r\n10,1,"a, b",Ann,2\r\n11,2,x,NA,3\r\n', newline="")
-    lines = read_csv_lines(spark, str(path)).orderBy("_ord").collect()
+    lines = read_csv_lines(spark, str(path)).orderBy("src_row").collect()
     assert [(r.item_id, r.sale_id, r.first_name, r.quantity, r.email) for r in lines] == [
-        ("1", "10", "Ann", "2", None), ("2", "11", None, "3", None)]
+        (1, 10, "Ann", 2, None), (2, 11, None, 3, None)]
     assert lines[0].src_file.endswith("export.csv")
     inferred = dict(read_csv_inferred(spark, str(path)).dtypes)
     assert inferred["item_id"] == "int" and inferred["first_name"] == "string"
