@@ -38,7 +38,7 @@ from cartwright.session import work_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END = b"\t"  # ends every text and precedes the first word; no word holds a tab
-WORDS_PER_PART = 1_000_000
+TOKENS_PER_PART = 2_000_000  # bounds the pairs that one task sorts and writes
 TEXTS_AT_ONCE = 256
 SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 STEPS = 24  # stored values per factor of ten of a probability
@@ -139,7 +139,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TEXTS_AT_ONCE)
 
 
-def _tally(keys_of: Callable[[list], np.ndarray], edges: list[int], most: int = 4_000_000):
+def _tally(keys_of: Callable[[list], np.ndarray], edges: list[int], most: int = 2_000_000):
     """Count keys over a task's texts; send them on by range, packed."""
 
     def send(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -237,8 +237,8 @@ def fit_language_model(texts: DataFrame) -> LanguageModel:
     texts = texts.select("text")
     folder = work_dir(texts.sparkSession, "language-model")
     folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
-    distinct = texts.select(F.explode(F.split("text", " ")).alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    parts = 2 + distinct // WORDS_PER_PART
+    tokens = texts.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
+    parts = 2 + tokens // TOKENS_PER_PART
     width = part_width(parts)
 
     def write_words(part: int, hashes: np.ndarray, counts: np.ndarray) -> tuple:
