@@ -20,7 +20,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +54,16 @@ def save(folder: str, **arrays: np.ndarray) -> str:
     return path
 
 
-@cache
+_OPEN: dict[tuple[str, str], np.ndarray] = {}  # files that this task has mapped
+
+
 def mapped(folder: str, path: str, name: str) -> np.ndarray:
+    if (path, name) not in _OPEN:
+        _OPEN[path, name] = _map(folder, path, name)
+    return _OPEN[path, name]
+
+
+def _map(folder: str, path: str, name: str) -> np.ndarray:
     """An array of ``save`` as a mapped file; from a remote store, a copy of it
     that vanishes with the process."""
     store, _ = fs.FileSystem.from_uri(folder)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from functools import cache
 
 import ahocorasick
 import regex
@@ -47,9 +46,14 @@ def allowed_edits(notice: str) -> int:
     return len(notice) // 12
 
 
-@cache
+# Built once in each task. functools.cache would tie workers to an installed package.
+_BUILT: dict = {}
+
+
 def _seeds() -> ahocorasick.Automaton:
     """Every exact piece of every notice, with where it stands in the notice."""
+    if "seeds" in _BUILT:
+        return _BUILT["seeds"]
     places = defaultdict(list)
     for notice in NOTICES:
         parts = allowed_edits(notice) + 1
@@ -60,11 +64,12 @@ def _seeds() -> ahocorasick.Automaton:
     for piece, where in places.items():
         found.add_word(piece, where)
     found.make_automaton()
+    _BUILT["seeds"] = found
     return found
 
 
-@cache
 def _bounded(notice: str) -> regex.Pattern:
+    # The library itself keeps compiled patterns.
     return regex.compile(rf"(?b)\b(?:{regex.escape(notice, literal_spaces=True)}){{e<={allowed_edits(notice)}}}\b")
 
 
