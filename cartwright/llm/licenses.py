@@ -69,8 +69,9 @@ def _seeds() -> ahocorasick.Automaton:
 
 
 def _bounded(notice: str) -> regex.Pattern:
-    # The library itself keeps compiled patterns.
-    return regex.compile(rf"(?b)\b(?:{regex.escape(notice, literal_spaces=True)}){{e<={allowed_edits(notice)}}}\b")
+    # The library itself keeps compiled patterns. (?e) improves the next match;
+    # (?b) would jump to the best one and pass over those before it.
+    return regex.compile(rf"(?e)\b(?:{regex.escape(notice, literal_spaces=True)}){{e<={allowed_edits(notice)}}}\b")
 
 
 def _windows(text: str) -> dict[str, list[list[int]]]:

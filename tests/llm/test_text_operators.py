@@ -17,7 +17,7 @@ from cartwright.llm.decontamination import find_benchmark_items
 from cartwright.llm.elias_fano import EliasFano
 from cartwright.llm.fingerprints import hash_of, position_of, winnow, with_next_text
 from cartwright.llm.language_model import fit_language_model, score_texts
-from cartwright.llm.licenses import scan_licenses
+from cartwright.llm.licenses import find_notices, scan_licenses
 from cartwright.llm.line_dedup import drop_repeated_lines, repeated_lines
 from cartwright.llm.mixing import mix_sources, poisson_table
 from cartwright.llm.near_duplicates import group_near_duplicates, simhash
@@ -58,6 +58,8 @@ def test_licence_notices_with_edits(spark, odd, empty):
     (notice,) = found[1].notices
     assert (notice.label, notice.first_word, notice.last_word, notice.edits) == ("apache-2.0", 0, 7, 2)
     assert not found[2].phrases and not found[2].notices
+    two = find_notices("releaxed under the mit license released under the mit license")
+    assert [(first, edits) for _, first, _, edits, _ in two] == [(0, 1), (5, 0)]
     assert scan_licenses(odd).count() == odd.count() and scan_licenses(empty).count() == 0
 
 
