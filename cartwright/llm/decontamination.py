@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import sys
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -28,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCKS, BLOCK_RADIUS = 8, 2
 # More than this many differing bits put more than two into every block.
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
+PIECE = 2048  # windows fingerprinted together, which bounds the memory for a long text
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
@@ -53,6 +55,16 @@ class ItemIndex:
         values = np.arange(256, dtype=np.uint8)
         return np.bitwise_count(self.prints.T[:, None, :] ^ values[None, :, None]) <= BLOCK_RADIUS
 
+    def near_windows(self, hashes: np.ndarray, starts: np.ndarray, n: int) -> Iterator[tuple[int, int]]:
+        """(start, item) of the windows of n shingles, at ``starts``, that are candidates."""
+        while len(starts):
+            piece, first = starts[: np.searchsorted(starts, starts[0] + PIECE)], starts[0]
+            ones = np.cumsum(_bits(hashes[first : piece[-1] + n]), axis=0, dtype=np.int64)
+            ones, at = np.concatenate([np.zeros((1, 64), np.int64), ones]), piece - first
+            windows, items = self.candidates(_fingerprints(ones[at + n] - ones[at], n))
+            yield from zip(piece[windows].tolist(), items.tolist())
+            starts = starts[len(piece) :]
+
     def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) pairs whose fingerprints differ in at most RADIUS bits."""
         hit = np.zeros((len(prints), len(self.ids)), bool)
@@ -91,20 +103,17 @@ class Benchmark:
             shared = np.append(0, np.cumsum(known[at] == hashes))
             if not shared[-1]:
                 continue
-            ones = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(_bits(hashes), axis=0, dtype=np.int64)])
             for (kk, size), index in self.indexes.items():
                 if kk != k:
                     continue
                 n = min(size, len(hashes))  # a text shorter than the item is one window
                 starts = np.flatnonzero(shared[n:] - shared[:-n] >= self.similarity * size - 1e-9)
-                if not len(starts):
-                    continue
-                for w, i in zip(*index.candidates(_fingerprints(ones[starts + n] - ones[starts], n))):
-                    here = Counter(hashes[starts[w] : starts[w] + n].tolist())
+                for start, i in index.near_windows(hashes, starts, n):
+                    here = Counter(hashes[start : start + n].tolist())
                     both = (here & index.counts[i]).total()
                     likeness = both / (n + size - both)
                     if likeness >= self.similarity - 1e-9:
-                        found[index.ids[i]].append((-likeness, int(starts[w]), n + k - 1))
+                        found[index.ids[i]].append((-likeness, start, n + k - 1))
         places = []
         for item_id, windows in found.items():
             taken: list[tuple] = []

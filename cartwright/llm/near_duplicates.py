@@ -30,6 +30,7 @@ from cartwright.llm.texts import per_text, spaced_words
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TILE = 2048  # fingerprints per tile at most, on average
+PIECE = 1 << 16  # shingles hashed together, which bounds the memory for a long text
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -42,11 +43,13 @@ def simhash(text: str | None, shingle: int) -> int:
         return 0
     joined, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words])
     k = min(shingle, len(words))
-    starts = np.concatenate([[0], ends[: len(words) - k]]).tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], 42) for a, b in zip(starts, (ends[k - 1 :] - 1).tolist())], np.uint64)
-    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    majority = bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
+    starts, ends = np.concatenate([[0], ends[: len(words) - k]]), ends[k - 1 :] - 1
+    digest, ones = xxhash.xxh64_intdigest, np.zeros(64, np.int64)
+    for at in range(0, len(starts), PIECE):
+        places = zip(starts[at : at + PIECE].tolist(), ends[at : at + PIECE].tolist())
+        hashes = np.array([digest(joined[a:b], 42) for a, b in places], np.uint64)
+        ones += np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    majority = ones * 2 > len(starts)
     return int(np.packbits(majority).view(">i8")[0])
 
 

@@ -1,10 +1,11 @@
 """Remove passages that an earlier document already holds.
 
-Documents are parsed relative to those before them, in the manner of relative
-Lempel-Ziv compression: each is cut greedily into factors that occur in
-earlier documents. A factor of at least ``window`` words is a duplicate span.
-Where one factor ends and the next begins, the windows across the boundary are
-looked up too, since a third document may hold them.
+As in relative Lempel-Ziv compression, a document is read as factors that
+earlier documents hold and words that are new. A factor here is a run of
+windows of ``window`` words, each of which starts in some earlier document; the
+windows may come from different ones. Windows across the end of a factor are
+looked up like all others, so a passage that only a third document holds there
+is found as well. Factors that overlap or touch make one duplicate span.
 
 Documents are dealt into blocks by ascending doc_id. Every block indexes its
 windows of ``window`` consecutive words by hash; tasks that each own a range of
