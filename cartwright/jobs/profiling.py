@@ -150,5 +150,6 @@ def constant_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The first five lines in landing order."""
-    return P.preview(lines(spark, root).drop("bad"), 5)
+    """The first five lines in landing order; only these are typed."""
+    first = P.preview(read_lines(spark, root), 5).drop("rank")
+    return P.preview(C.conform_lines(first).drop("bad"), 5)

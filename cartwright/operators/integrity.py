@@ -56,21 +56,27 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(out)
 
 
+def _missing_parents(tables: dict[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
+    """Foreign key values without a parent, and how many child rows hold each.
+
+    Children are counted per value first, so a value that many of them share
+    is combined map-side and meets the parent keys once.
+    """
+    values = tables[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_value"))
+    keys = tables[parent].select(F.col(SPECS[parent].key).alias("missing_value"))
+    return values.agg(F.count(F.lit(1)).alias("children")).join(keys, "missing_value", "left_anti")
+
+
 def fk_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-null foreign key matches no parent key."""
     out = []
     for t in TABLES:
         for fk in t.foreign_keys:
-            parent = SPECS[fk.parent]
-            parents = tables[fk.parent].select(F.col(parent.key).alias("_pk")).where(F.col("_pk").isNotNull())
-            child = tables[t.name].where(F.col(fk.column).isNotNull())
-            orphans = child.join(parents, child[fk.column] == parents["_pk"], "left_anti")
+            missing = _missing_parents(tables, t.name, fk.column, fk.parent)
+            children = tables[t.name].select(F.col(t.key).alias("child_key"), F.col(fk.column).alias("missing_value"))
             out.append(
-                orphans.select(
-                    F.lit(t.name).alias("table_name"),
-                    F.lit(fk.column).alias("fk_column"),
-                    F.col(t.key).alias("child_key"),
-                    F.col(fk.column).alias("missing_value"),
+                children.join(missing, "missing_value", "left_semi").select(
+                    F.lit(t.name).alias("table_name"), F.lit(fk.column).alias("fk_column"), "child_key", "missing_value"
                 )
             )
     return _union_all(out)
@@ -90,38 +96,43 @@ def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, repeated keys, missing required values and orphans."""
-    counts = table_counts(tables)
-    dup = pk_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("duplicate_keys"))
-    nn = not_null_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("null_required"))
-    fk = fk_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("fk_orphans"))
-    null_fk = _union_all(
-        [
-            tables[t.name]
-            .agg(
-                F.count_if(
-                    _any_null([fk.column for fk in t.foreign_keys])
-                ).alias("null_fk")
-            )
-            .select(F.lit(t.name).alias("table_name"), "null_fk")
-            for t in TABLES
-        ]
-    )
-    j = counts.join(dup, "table_name", "left").join(nn, "table_name", "left").join(fk, "table_name", "left").join(
-        null_fk, "table_name", "left"
-    )
+    """Per table: rows, repeated keys, missing required values and orphans.
+
+    One aggregation per table, by key and then in total, gives everything but
+    the orphans with a value, which take one more per foreign key.
+    """
+    counts, orphans = [], []
+    for t in TABLES:
+        nulls = sum((F.col(c).isNull().cast("bigint") for c in [t.key, *t.required]), F.lit(0).cast("bigint"))
+        per_key = tables[t.name].groupBy(F.col(t.key).alias("key")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(nulls).alias("nulls"),
+            F.count_if(_any_null([fk.column for fk in t.foreign_keys])).alias("null_fk"),
+        )
+        counts.append(
+            per_key.agg(
+                F.sum("n").alias("rows"),
+                F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).alias("duplicate_keys"),
+                F.sum("nulls").alias("null_required"),
+                F.sum("null_fk").alias("null_fk"),
+            ).withColumn("table_name", F.lit(t.name))
+        )
+        for fk in t.foreign_keys:
+            missing = _missing_parents(tables, t.name, fk.column, fk.parent)
+            orphans.append(missing.agg(F.sum("children").alias("orphans")).withColumn("table_name", F.lit(t.name)))
+    without_parent = _union_all(orphans).groupBy("table_name").agg(F.sum("orphans").alias("without_parent"))
+
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
-    orphans = z("fk_orphans") + z("null_fk")
-    return j.select(
+    found = _union_all(counts).join(without_parent, "table_name", "left").select(
         "table_name",
-        F.col("row_count").alias("rows"),
+        z("rows").alias("rows"),
         z("duplicate_keys").alias("duplicate_keys"),
         z("null_required").alias("null_required"),
-        orphans.alias("orphans"),
-        ((z("duplicate_keys") == 0) & (z("null_required") == 0) & (orphans == 0)).alias("ok"),
+        (z("without_parent") + z("null_fk")).alias("orphans"),
     )
+    return found.withColumn("ok", (F.col("duplicate_keys") == 0) & (F.col("null_required") == 0) & (F.col("orphans") == 0))
 
 
 def _any_null(columns: list[str]):

@@ -62,25 +62,20 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     """Item ids present on several raw rows: rows, distinct versions over the
     export columns (raw text, nulls equal), files and arrival span.
 
-    Versions are counted in two aggregations: per (item, version) first, then
-    per item, which keeps the exact distinct without an Expand per column.
+    The repeated ids are found first, so only their lines are compared.
     """
-    per_version = raw.groupBy("item_id", *[c for c in EXPORT_COLUMNS if c != "item_id"]).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set("src_file").alias("files"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
+    repeated = raw.groupBy(F.col("item_id").alias("repeated_id")).count().where("count > 1")
+    version = F.struct(*[c for c in EXPORT_COLUMNS if c != "item_id"])
     return (
-        per_version.groupBy("item_id")
+        raw.join(repeated, F.col("item_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+        .groupBy("item_id")
         .agg(
-            F.sum("n").alias("rows"),
-            F.count(F.lit(1)).alias("versions"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("files")))).cast("bigint").alias("files"),
-            F.min("first_landed_at").alias("first_landed_at"),
-            F.max("last_landed_at").alias("last_landed_at"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(version).alias("versions"),
+            F.count_distinct("src_file").alias("files"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
         )
-        .where(F.col("rows") > 1)
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwright.jobs import integrity, loading, profiling, quality
-from cartwright.model import CONFORMED_SCHEMA
+from cartwright.model import CONFORMED_SCHEMA, TABLES
 from cartwright.operators.conform import conform_lines
 from cartwright.session import work_dir
 from cartwright.sources.partitioned import write_by_date
@@ -39,6 +39,12 @@ def test_no_cartesian_or_python_nodes(spark, data_dir, job):
         assert node not in p, node
 
 
+def test_audit_reads_each_table_once_and_twice_more_per_reference(spark, data_dir):
+    p = plan(integrity.integrity_audit(spark, os.path.join(data_dir, "sf0.001")))
+    references = sum(len(t.foreign_keys) for t in TABLES)
+    assert p.count("FileScan parquet") == len(TABLES) + 2 * references
+
+
 def test_daily_slice_pushes_prefix_filter_and_prunes_columns(spark, data_dir):
     df = loading.day_slice(spark, os.path.join(data_dir, "sf0.001")).select("item_id")
     p = plan(df)
