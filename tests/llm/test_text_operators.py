@@ -125,6 +125,38 @@ def test_lines_repeated_with_small_edits(spark, odd, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_every_line_within_one_edit_in_five_words_goes(spark):
+    draw, lines = random.Random(5), []
+    for n in (4, 5, 8, 9, 14, 20, 40, 41) * 4:
+        line = draw.choices(WORDS, k=n)
+        lines.append(line)
+        for edits in (n // 5, (n + 1) // 5, n // 5 + 1):
+            other = list(line)
+            for at in draw.sample(range(n), edits):
+                other[at] = "changed" + str(draw.random())
+            lines += [other, [*line[: n // 2], *draw.choices(WORDS, k=edits), *line[n // 2 :]]]
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longer = max(len(a), len(b))
+            if root[i] != root[j] and abs(len(a) - len(b)) * 5 <= longer and word_edits(a, b) * 5 <= longer:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    for n in (8, 20, 40):
+        assert any(len(line) == n and r != i for i, (line, r) in enumerate(zip(lines, root)))
+    found = repeated_lines(table(spark, [(i, " ".join(line)) for i, line in enumerate(lines)])).collect()
+    assert {r.doc_id: r.kept_doc_id for r in found} == {i: r for i, r in enumerate(root) if r != i}
+
+
 def test_benchmark_items_are_found_in_place(spark, odd, empty):
     item, other = prose(7, 30), prose(8, 25)
     items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, ""), (5, "fa fe")], "item_id int, text string")
