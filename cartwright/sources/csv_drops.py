@@ -1,4 +1,5 @@
-"""CSV drops: whole files stored one per row (file_key, landed_at, content).
+"""CSV drops: whole files stored one per row (file_key, landed_at, content), and
+CSV files of any size at a path.
 
 Records and fields are cut by regular expressions inside Spark's own
 expressions. Columns are bound by header name: order does not matter, unknown
@@ -8,7 +9,7 @@ columns are ignored and a column missing from the header reads as null.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions import missing_to_null
@@ -32,25 +33,63 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files at a path as drops: one row per file, in one piece.
-
-    Meant for daily files of up to some hundred megabytes. Files whose lines
-    end in a bare line feed are brought to CRLF.
-    """
-    files = spark.read.text(path, wholetext=True)
-    bare = F.instr("value", "\r\n") == 0
-    return files.select(
+def split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at a path, read in splits: file_key, landed_at,
+    split (its first byte), place (rising within a split), text and quotes,
+    the number of quotes in the split up to the end of the line."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_key"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.when(bare, F.replace("value", F.lit("\n"), F.lit("\r\n"))).otherwise(F.col("value")).alias("content"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+    )
+    count = F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))
+    return lines.withColumn("quotes", F.sum(count).over(Window.partitionBy("file_key", "split").orderBy("place")))
+
+
+def _before(c: str) -> Column:
+    """Sum of ``c`` over the earlier splits of a file."""
+    earlier = Window.partitionBy("file_key").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(c).over(earlier), F.lit(0))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the CSV files at a path, with their file's header: file_key,
+    landed_at, header, record_no (from 1) and record.
+
+    A record ends at a line break outside quotes: at CRLF, or at a line feed in
+    files without any CRLF. Splits are read in parallel. Only their totals are
+    added up per file, to tell where quotes are open and to number records.
+    """
+    key = ["file_key", "split"]
+    lines = split_lines(spark, path)
+    splits = lines.groupBy(key).agg(F.max("quotes").alias("n"), F.max(F.col("text").endswith("\r")).alias("crlf"))
+    whole = Window.partitionBy("file_key")
+    splits = splits.select(
+        *key, _before("n").alias("quotes_before"), F.sum("n").over(whole).alias("all_quotes"), F.max("crlf").over(whole).alias("crlf")
+    )
+    seen = F.col("quotes") + F.col("quotes_before")
+    # A last quote that nothing closes is plain text.
+    outside = (seen % 2 == 0) | (seen == F.col("all_quotes"))
+    ends = (outside & (~F.col("crlf") | F.col("text").endswith("\r"))).cast("bigint")
+    lines = lines.join(splits, key).withColumn("ends", ends)
+    breaks = lines.groupBy(key).agg(F.sum("ends").alias("n")).select(*key, _before("n").alias("records_before"))
+    within = F.sum("ends").over(Window.partitionBy(key).orderBy("place")) - F.col("ends")
+    numbered = lines.withColumn("within", within).join(breaks, key)
+    parts = F.array_sort(F.collect_list(F.struct("split", "place", "text")))
+    records = numbered.groupBy("file_key", (F.col("within") + F.col("records_before")).alias("record_no")).agg(
+        F.first("landed_at").alias("landed_at"), F.first("crlf").alias("crlf"), F.array_join(parts["text"], "\n").alias("record")
     )
+    ended = F.col("crlf") & F.col("record").endswith("\r")
+    record = F.when(ended, F.substring("record", F.lit(1), F.length("record") - 1)).otherwise(F.col("record"))
+    records = records.withColumn("record", record).drop("crlf")
+    headers = records.where("record_no = 0").select("file_key", F.transform(_fields(F.col("record")), _unquoted).alias("header"))
+    return records.where("record_no > 0").join(headers, "file_key")
 
 
 def parse_drops(drops: DataFrame) -> DataFrame:
-    """Every record of every drop: file_key, landed_at, record_no (1-based,
-    malformed ones counted), field counts and the 29 export columns as text,
-    null in records whose field count differs from the header's."""
+    """Every record of every drop, as ``parse_records`` returns them."""
     records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
     # The pattern also matches the nothing that follows the last line break.
     files = drops.select("file_key", "landed_at", records.alias("records")).select(
@@ -60,7 +99,14 @@ def parse_drops(drops: DataFrame) -> DataFrame:
         F.slice("records", F.lit(2), F.greatest(F.size("records") - 2, F.lit(0))).alias("records"),
     )
     rows = files.select("file_key", "landed_at", "header", F.posexplode("records").alias("place", "record"))
-    rows = rows.withColumn("values", F.when(F.col("record") == "", F.array()).otherwise(_fields(F.col("record"))))
+    return parse_records(rows.withColumn("record_no", F.col("place") + 1))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Records cut into fields: file_key, landed_at, record_no (1-based,
+    malformed ones counted), field counts and the 29 export columns as text,
+    null in records whose field count differs from the header's."""
+    rows = records.withColumn("values", F.when(F.col("record") == "", F.array()).otherwise(_fields(F.col("record"))))
     whole = F.size("values") == F.size("header")
 
     def value(name: str) -> Column:
@@ -70,7 +116,7 @@ def parse_drops(drops: DataFrame) -> DataFrame:
     return rows.select(
         "file_key",
         "landed_at",
-        (F.col("place") + 1).cast("bigint").alias("record_no"),
+        F.col("record_no").cast("bigint").alias("record_no"),
         F.size("values").alias("fields"),
         F.size("header").alias("header_fields"),
         *[value(c) for c in EXPORT_COLUMNS],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.sources.csv_drops import as_flat_lines, parse_drops, read_drop_files
+from cartwright.sources.csv_drops import as_flat_lines, parse_records, read_records
 
 
 def _reader(spark: SparkSession, multiline: bool):
@@ -33,7 +33,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Sale lines of the CSV files at a path, in the landed line layout, ready
     to be typed and loaded.
 
-    Each file's columns are bound by its own header. src_file is the file's
-    path, src_row its record number and landed_at its modification time.
+    Large files are read in parallel splits. Each file's columns are bound by
+    its own header. src_file is the file's path, src_row its record number and
+    landed_at its modification time.
     """
-    return as_flat_lines(parse_drops(read_drop_files(spark, path)))
+    return as_flat_lines(parse_records(read_records(spark, path)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwright.functions.parsing import parse_sale_date
@@ -73,6 +74,28 @@ def test_csv_files_with_different_column_orders_load(spark, tmp_path):
     assert {r.country for r in store.read("customers").collect()} == {"France"}
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_in_splits(spark, tmp_path, end):
+    # Made-up names for the test: some hold line breaks, commas and quotes.
+    names = [('Ann', 'Bo\nB', 'C, "x"\r\n\nC', "Di")[n % 4] + str(n) for n in range(300)]
+    names = [name.replace("\r", "") if end == "\n" else name for name in names]
+    quoted = [name.replace('"', '""') for name in names]
+    text = end.join(["item_id,first_name", *(f'{n},"{name}"' for n, name in enumerate(quoted)), "7", 'x,5" tall', ""])
+    (tmp_path / "large.csv").write_text(text, newline="")
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(c) for c in settings]
+    try:
+        for c in settings:
+            spark.conf.set(c, "500")
+        assert csv_drops.split_lines(spark, str(tmp_path)).select("split").distinct().count() > 5
+        rows = read_csv_lines(spark, str(tmp_path)).orderBy("src_row").collect()
+    finally:
+        for c, value in zip(settings, before):
+            spark.conf.set(c, value)
+    found = [(r.src_row, r.item_id, r.first_name) for r in rows]
+    assert found == [*((n + 1, n, name) for n, name in enumerate(names)), (302, None, '5" tall')]
+
+
 def test_a_sale_total_out_of_range_rejects_the_load_before_any_write(spark):
     lines = [line(n, item_id=n, unit_price="60000000.00", item_total="60000000.00") for n in (1, 2)]
     store = TableStore(spark, work_dir(spark, "large-total"))
