@@ -17,6 +17,7 @@ from cartwright.llm.line_dedup import repeated_lines
 from cartwright.llm.mixing import mix_sources
 from cartwright.llm.near_duplicates import group_near_duplicates
 from cartwright.llm.quality import fit_quality, score_quality
+from cartwright.llm.shared_shingles import group_by_shared_shingles
 from cartwright.llm.substring_dedup import remove_repeated_passages
 from cartwright.llm.texts import read_table, remainder
 from cartwright.llm.toxicity import fit_toxicity, score_toxicity
@@ -126,3 +127,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", tokens, "base_score", "score"
     )
+
+
+def shared_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their 3-word shingles."""
+    return group_by_shared_shingles(read_table(spark, tables_dir, "documents"), shingle=3, similarity=85)

@@ -40,7 +40,7 @@ def spaced_words(text: str | None, lower: bool = False) -> list[bytes]:
     return (raw.lower() if lower else raw).split()
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
         x = (x ^ (x >> np.uint64(33))) * np.uint64(factor)
@@ -80,7 +80,7 @@ class RollingWords:
         if self.n < k:
             return np.zeros(0, np.uint64)
         starts, ends = self.starts[: self.n - k + 1], self.ends[k - 1 :]
-        return _mix((self.prefix[ends] - self.prefix[starts]) * self.unshift[starts])
+        return mix((self.prefix[ends] - self.prefix[starts]) * self.unshift[starts])
 
 
 def per_text(
