@@ -47,18 +47,25 @@ def count_words(documents: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n): all words of ``words`` (word, n) exactly one inserted,
     deleted or replaced character apart, in both directions."""
-    marked = F.concat("word", F.lit("$"))
-    turned = words.select("word", "n", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("start"), marked.alias("marked"))
+    turned = words.select("n", F.concat("word", F.lit("$")).alias("marked"), F.explode(F.sequence(F.lit(0), F.length("word"))).alias("start"))
     after = F.substring("marked", F.col("start") + 1, F.length("marked"))
-    whole = F.concat(after, F.substring("marked", F.lit(1), F.col("start")))
-    skipped = F.concat(after, F.substring("marked", F.lit(1), F.col("start") - 1))
+    whole = F.struct(F.concat(after, F.substring("marked", F.lit(1), F.col("start"))).alias("prefix"), F.lit("").alias("edited"))
+    skipped = F.struct(
+        F.concat(after, F.substring("marked", F.lit(1), F.col("start") - 1)).alias("prefix"),
+        F.substring("marked", F.col("start"), F.lit(1)).alias("edited"),
+    )
     # The first rotation ends in the terminator, which no edit changes.
     prefixes = F.when(F.col("start") > 0, F.array(whole, skipped)).otherwise(F.array(whole))
-    rotations = turned.select(F.explode(prefixes).alias("prefix"), F.struct("word", "n").alias("member"))
-    groups = rotations.groupBy("prefix").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
-    pairs = groups.select("members", F.explode("members").alias("one")).select("one", F.explode("members").alias("other"))
+    rotations = turned.select("n", F.inline(prefixes))
+    # The prefix and the edited character give the word back, so words needn't travel.
+    groups = rotations.groupBy("prefix").agg(F.collect_list(F.struct("edited", "n")).alias("members")).where(F.size("members") > 1)
+    pairs = groups.select("prefix", "members", F.explode("members").alias("one")).select("prefix", "one", F.explode("members").alias("other"))
+    one, other = (
+        F.concat(F.substring_index("prefix", "$", -1), F.col(f"{member}.edited"), F.substring_index("prefix", "$", 1)) for member in ("one", "other")
+    )
+    pairs = pairs.where("one.edited != other.edited").select(one.alias("word"), other.alias("near"), F.col("other.n").alias("near_n"))
     # One of two equal letters can go at either place, which finds a pair twice.
-    return pairs.where("one.word != other.word").select("one.word", F.col("other.word").alias("near"), F.col("other.n").alias("near_n")).distinct()
+    return pairs.distinct()
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:
