@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartwright.model import SPECS
 from cartwright.operators import integrity as I
 from cartwright.operators.conform import conform_keeping_raw, domain_violations as _domain
+from cartwright.plans.repair import repair_tables
+from cartwright.plans.store import TableStore
+from cartwright.session import work_dir
 from cartwright.sources.tables import read_lines, read_stored
 
 
@@ -49,3 +56,16 @@ def reconcile_stored_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stored sales whose total differs from their stored items."""
     t = read_stored(spark, root)
     return I.reconcile_stored_totals(t["sales"], t["sale_items"])
+
+
+def repair_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored tables without the rows that break their keys, required values
+    or foreign keys, and count those rows by table, key and reason."""
+    work = work_dir(spark, "repair")
+    aside = repair_tables(read_stored(spark, root), TableStore(spark, f"{work}/tables"), f"{work}/aside")
+    counts = [
+        rows.groupBy(F.col(SPECS[name].key).alias("key_value"), "reason").agg(F.sum("copies").alias("rows"))
+        .select(F.lit(name).alias("table_name"), "key_value", "reason", "rows")
+        for name, rows in aside.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from cartwright.model import CONFORMED_SCHEMA, SPECS
 from cartwright.operators import normalize as N
 from cartwright.operators.conform import conform_lines, is_rejected, quarantine
+from cartwright.operators.rebuild import normalization_differences, sales_margin
 from cartwright.plans import loads as L
+from cartwright.plans.history import load_history
 from cartwright.plans.store import TableStore
 from cartwright.session import work_dir
 from cartwright.sources.staging import stage_slice
-from cartwright.sources.tables import read_dataset, read_lines, stored_paths
+from cartwright.sources.tables import read_dataset, read_lines, read_stored, stored_paths
 
 DEFAULT_DAY = _dt.date(2025, 6, 16)
 DEFAULT_RUN_DATE = "20250616"
@@ -59,6 +61,23 @@ def dedupe_lines(spark: SparkSession, root: str) -> DataFrame:
     return N.last_row(c, "item_id", c.columns)
 
 
+def _typed_once(spark: SparkSession, root: str) -> DataFrame:
+    """The typed lines as a written table, for jobs that read them several times."""
+    path = f"{work_dir(spark, 'typed-lines')}/lines"
+    _lines(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def normalization_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of the sale lines that the normalized tables don't give back."""
+    return normalization_differences(_typed_once(spark, root))
+
+
+def sales_margin_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, units, revenue and margin per day, channel and product category."""
+    return sales_margin(_typed_once(spark, root))
+
+
 def day_slice(spark: SparkSession, root: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
     """The conformed lines of one calendar sale date (time of day ignored)."""
     raw = read_lines(spark, root).where(F.col("sale_date").startswith(day.isoformat()))
@@ -96,7 +115,7 @@ def ingest_day(spark: SparkSession, root: str, run_date: str | None = DEFAULT_RU
 
 def _after_day_load(spark: SparkSession, root: str, table: str, recompute: bool = False) -> DataFrame:
     store = new_store(spark, root, "ingest-day")
-    L.run_day_load(spark, read_lines(spark, root), store, DEFAULT_RUN_DATE, recompute=recompute)
+    L.run_day_load(spark, read_lines(spark, root), store, DEFAULT_RUN_DATE, recompute=recompute, tables=[SPECS[table]])
     return store.read(table)
 
 
@@ -127,7 +146,7 @@ def ingest_day_recomputed_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def _after_range(spark: SparkSession, root: str, table: str) -> DataFrame:
     store = new_store(spark, root, "ingest-range")
-    L.ingest_range(spark, read_lines(spark, root), store)
+    L.ingest_range(spark, read_lines(spark, root), store, tables=[SPECS[table]])
     return store.read(table)
 
 
@@ -155,7 +174,7 @@ def ingest_as_landed_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales table as the nightly schedule leaves it, each run seeing only
     the files landed before it started."""
     store = new_store(spark, root, "ingest-as-landed")
-    L.ingest_as_landed(spark, read_lines(spark, root), store)
+    L.ingest_as_landed(spark, read_lines(spark, root), store, tables=[SPECS["sales"]])
     return store.read("sales")
 
 
@@ -166,19 +185,26 @@ def run_requested_loads(spark: SparkSession, root: str) -> DataFrame:
     return L.run_requested_loads(spark, read_lines(spark, root), runs, store)
 
 
+def ingest_day_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rows that each requested load changed, and whether it brought an
+    earlier state back."""
+    lines = L.type_once(new_store(spark, root, "load-history"), read_lines(spark, root))
+    runs = L.run_outcomes(lines, read_dataset(spark, root, "load_runs"), 0).where("status = 'success'")
+    return load_history(lines, read_stored(spark, root), runs.select("run_id", F.col("_pos").alias("position"), "run_date"))
+
+
 def idempotence_check(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Load one date twice; compare every table after each load, whole rows
     with duplicates counted (exceptAll both ways)."""
     store = new_store(spark, root, "idempotence")
-    snaps = f"{store.root}/_snapshots"
     raw = read_lines(spark, root)
-    L.run_day_load(spark, raw, store, run_date)
-    first = {n: store.snapshot(n, f"{snaps}/first/{n}") for n in SPECS}
-    L.run_day_load(spark, raw, store, run_date)
-    second = {n: store.snapshot(n, f"{snaps}/second/{n}") for n in SPECS}
+    versions = []
+    for _ in range(2):
+        L.run_day_load(spark, raw, store, run_date)
+        versions.append(store.version())
     out = None
     for name in SPECS:
-        a, b = first[name], second[name]
+        a, b = (store.read(name, version) for version in versions)
         row = spark.range(1).select(
             F.lit(name).alias("table_name"),
             F.lit(a.count()).alias("rows_first"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions import parse_percent, parse_sale_date, sale_date_has_time, missing_to_null
+from cartwright.model import EXPORT_COLUMNS
 from cartwright.operators import profile as P
 from cartwright.operators import conform as C
+from cartwright.operators.dependencies import column_dependencies as find_dependencies
 from cartwright.sources.tables import read_lines
 
 
@@ -36,6 +38,11 @@ def fd_violations_customers(spark: SparkSession, root: str, strict: bool = False
     return P.fd_violations_customers(lines(spark, root), strict)
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """For every two export columns, whether the first determines the second."""
+    return find_dependencies(lines(spark, root).select(*EXPORT_COLUMNS))
+
+
 def channel_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Distinct channel and campaign pairs with their line counts."""
     return P.channel_campaigns(lines(spark, root))

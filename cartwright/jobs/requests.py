@@ -18,8 +18,10 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 def _publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], names: list[str], name: str) -> TableStore:
     store = TableStore(spark, work_dir(spark, name), base=stored_paths(root))
+    change = store.change()
     for t in names:
-        store.write(t, tables[t])
+        change.write(t, tables[t])
+    change.commit()
     return store
 
 
@@ -109,7 +111,8 @@ def apply_entity_requests(spark: SparkSession, root: str) -> DataFrame:
     the state the earlier ones left, and publish the four tables once."""
     work = work_dir(spark, "entity-requests")
     results, final = apply_in_order(spark, read_stored(spark, root), _requests(spark, root), work)
-    store = TableStore(spark, f"{work}/tables", base=stored_paths(root))
+    change = TableStore(spark, f"{work}/tables", base=stored_paths(root)).change()
     for t in SPECS:
-        store.write(t, final[t])
+        change.write(t, final[t])
+    change.commit()
     return results

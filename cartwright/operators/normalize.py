@@ -125,6 +125,22 @@ def batch_for(spec: TableSpec, df: DataFrame, seq: str | None = None) -> DataFra
     return extract_sale_items(df, seq)
 
 
+def batches_by_day(spec: TableSpec, df: DataFrame) -> DataFrame:
+    """The upsert batches of one table for every sale date by itself: slice_date and
+    the table's columns, one row per date and key."""
+    day = df.where(F.col("sale_date").isNotNull() & F.col(spec.key).isNotNull()).withColumn("slice_date", F.col("sale_date"))
+    if not spec.distinct_batch:
+        best = day.groupBy("slice_date", spec.key).agg(F.max_by(F.struct(*spec.columns), file_order()).alias("_w"))
+        return best.select("slice_date", "_w.*")
+    columns = SALE_HEADER_COLUMNS if spec is SALES else spec.columns
+    variants = day.groupBy("slice_date", *columns).agg(F.min(file_order()).alias("_first"), F.sum("item_total").alias("_total"))
+    best = variants.groupBy("slice_date", F.col(spec.key).alias("_key")).agg(
+        F.max_by(F.struct(*columns), "_first").alias("_w"),
+        F.coalesce(F.sum("_total"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
+    )
+    return best.select("slice_date", "_w.*", "total_amount").select("slice_date", *spec.columns)
+
+
 def variant_counts(df: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``, the distinct variant rows of the customer, product and
     sale-header columns (what an upsert of that slice processes)."""

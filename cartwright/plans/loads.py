@@ -8,14 +8,17 @@ sequence number of the load that applies it (``_seq``), lines of rejected
 or empty loads are dropped, and each table is computed in one pass: the
 batch winner per key by (``_seq``, file order), merged into the stored table.
 
-Checks run on every line of a load before anything is written, and tables
-are published parents first (customers, products, sales, sale items).
+Loads of many dates type the lines once, into a table of their own. Checks run
+on every line of a load before anything is written, and all tables of a load are
+published together.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions import parse_compact_date, recompute_item_total
-from cartwright.model import CUSTOMERS, PRODUCTS, SALE_HEADER_COLUMNS, TABLES
+from cartwright.model import CUSTOMERS, FILE_ORDER, MONEY_LIMIT, PRODUCTS, SALE_HEADER_COLUMNS, TABLES, TableSpec
 from cartwright.operators.conform import conform_lines, is_rejected
 from cartwright.operators.normalize import batch_for, variant_counts
 from cartwright.plans.store import TableStore
@@ -36,9 +39,8 @@ REPORT_SCHEMA = (
     "customers bigint, products bigint, sales bigint, items bigint"
 )
 
-
-# A stored amount has eight digits before the decimal point.
-MONEY_LIMIT = 100_000_000
+# What loads read of a typed line.
+_LOADED = sorted({c for t in TABLES for c in t.columns} | {*FILE_ORDER, "_rejected"})
 
 
 class EmptySliceError(RuntimeError):
@@ -67,13 +69,21 @@ def checked_lines(raw: DataFrame, recompute: bool = False) -> DataFrame:
     return c.withColumn("_rejected", is_rejected())
 
 
-def apply_batches(store: TableStore, lines: DataFrame, seq: str | None = SEQ) -> dict[str, str]:
-    """Upsert the batch of every table into the store, parents first; each
+def type_once(store: TableStore, raw: DataFrame, recompute: bool = False) -> DataFrame:
+    """``checked_lines`` written beside the store's tables and read back, so that
+    judging the dates and filling each table don't type the lines again."""
+    path = f"{store.root}/_lines/{uuid.uuid4().hex[:12]}"
+    checked_lines(raw, recompute).where(F.col("sale_date").isNotNull()).select(*_LOADED).write.parquet(path)
+    return store.spark.read.parquet(path)
+
+
+def apply_batches(store: TableStore, lines: DataFrame, seq: str | None = SEQ, tables: Sequence[TableSpec] = TABLES) -> None:
+    """Upsert the batch of every table and publish all tables together; each
     table rewrites only the key ranges its batch touches."""
-    written = {}
-    for spec in TABLES:
-        written[spec.name] = store.upsert(spec.name, batch_for(spec, lines, seq), spec.key)
-    return written
+    change = store.change()
+    for spec in tables:
+        change.upsert(spec.name, batch_for(spec, lines, seq))
+    change.commit()
 
 
 def _report(spark: SparkSession, **values) -> DataFrame:
@@ -119,6 +129,7 @@ def run_day_load(
     run_date: str | None,
     on_empty: str = "skip",
     recompute: bool = False,
+    tables: Sequence[TableSpec] = TABLES,
 ) -> DayLoad:
     day = validate_run_date(run_date)
     if day is None:
@@ -134,72 +145,71 @@ def run_day_load(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        stats = day_slice.agg(
-            F.count(F.lit(1)).alias("slice_rows"), F.count_if("_rejected").alias("rejected")
-        ).first()
-        rows_read, slice_rows, rejected = raw.count(), stats["slice_rows"], stats["rejected"]
-        if slice_rows == 0:
+        rows_read, outcome = raw.count(), date_outcomes(day_slice).first()
+        if outcome is None:
             if on_empty == "error":
                 raise EmptySliceError(f"no lines for {iso}")
             return DayLoad(day, "no_data", rows_read, 0)
-        totals = day_slice.groupBy("sale_id").agg(F.sum("item_total").alias("total"))
-        if rejected or not totals.where(F.abs("total") >= MONEY_LIMIT).isEmpty():
+        slice_rows = outcome["slice_rows"]
+        if outcome["refusals"]:
             return DayLoad(day, "rejected", rows_read, slice_rows)
         counts = {
             "customers": day_slice.select(*CUSTOMERS.columns).distinct().count(),
             "products": day_slice.select(*PRODUCTS.columns).distinct().count(),
             "sales": day_slice.select(*SALE_HEADER_COLUMNS).distinct().count(),
         }
-        apply_batches(store, day_slice)
+        apply_batches(store, day_slice, tables=tables)
     finally:
         day_slice.unpersist()
     return DayLoad(day, "success", rows_read, slice_rows, items=slice_rows, **counts)
 
 
 def date_outcomes(lines: DataFrame) -> DataFrame:
-    """Per non-null sale date: slice rows and rejected rows (one row per day)."""
-    return (
-        lines.where(F.col("sale_date").isNotNull())
-        .groupBy("sale_date")
-        .agg(F.count(F.lit(1)).alias("slice_rows"), F.count_if("_rejected").alias("rejected_rows"))
-    )
+    """Per non-null sale date: slice_rows and refusals, the number of rejected rows and
+    of sales whose total no money column holds (one row per day)."""
+    sales = lines.where(F.col("sale_date").isNotNull()).groupBy("sale_date", "sale_id")
+    sales = sales.agg(F.count(F.lit(1)).alias("n"), F.count_if("_rejected").alias("rejected"), F.sum("item_total").alias("total"))
+    refusals = F.sum("rejected") + F.count_if(F.abs("total") >= MONEY_LIMIT)
+    return sales.groupBy("sale_date").agg(F.sum("n").alias("slice_rows"), refusals.alias("refusals"))
 
 
-def replay(store: TableStore, lines: DataFrame, load_seq: DataFrame) -> dict[str, str]:
+def replay(store: TableStore, lines: DataFrame, load_seq: DataFrame, tables: Sequence[TableSpec] = TABLES) -> None:
     """Apply, in one pass per table, the loads listed in ``load_seq``
     (sale_date, _seq: one row per date that loads successfully, _seq its
     latest position). The frame has one row per day, so it is broadcast;
-    it is checkpointed once so the four tables do not each recompute the
+    it is checkpointed once so the tables do not each recompute the
     scan that judged the dates."""
     checkpoint_root(store.spark)
     load_seq = load_seq.checkpoint()
     tagged = lines.join(F.broadcast(load_seq), "sale_date", "inner")
-    return apply_batches(store, tagged, SEQ)
+    apply_batches(store, tagged, SEQ, tables)
 
 
-def successful_dates(lines: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Dates of the span whose slice has rows and no rejected row, seq = date."""
-    span = lines.where(F.col("sale_date").between(F.lit(start), F.lit(end)))
-    return (
-        date_outcomes(span)
-        .where(F.col("rejected_rows") == 0)
-        .select("sale_date", F.col("sale_date").alias(SEQ))
-    )
+def successful_dates(lines: DataFrame) -> DataFrame:
+    """Dates whose slice a load accepts, seq = date."""
+    return date_outcomes(lines).where("refusals = 0").select("sale_date", F.col("sale_date").alias(SEQ))
 
 
 def ingest_range(
     spark: SparkSession,
     raw: DataFrame,
     store: TableStore,
-    start: _dt.date = _dt.date(2025, 5, 1),
-    end: _dt.date = _dt.date(2025, 7, 31),
+    start: _dt.date | None = _dt.date(2025, 5, 1),
+    end: _dt.date | None = _dt.date(2025, 7, 31),
     recompute: bool = False,
-) -> dict[str, str]:
+    tables: Sequence[TableSpec] = TABLES,
+) -> None:
     """State left by daily loads of every date from start to end in date order,
-    computed in one pass per table. Rejected dates change nothing."""
-    lines = checked_lines(raw, recompute).where(F.col("sale_date").between(F.lit(start), F.lit(end)))
-    ok = successful_dates(lines, start, end)
-    return replay(store, lines, ok)
+    computed in one pass per table. Rejected dates change nothing. Without start
+    or end the span is open there. ``tables`` limits what is written."""
+    lines = _in_span(type_once(store, raw, recompute), start, end)
+    replay(store, lines, successful_dates(lines), tables)
+
+
+def _in_span(lines: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
+    if start is not None:
+        lines = lines.where(F.col("sale_date") >= F.lit(start))
+    return lines if end is None else lines.where(F.col("sale_date") <= F.lit(end))
 
 
 def as_landed_lines(lines: DataFrame) -> DataFrame:
@@ -215,14 +225,12 @@ def ingest_as_landed(
     store: TableStore,
     start: _dt.date = _dt.date(2025, 5, 1),
     end: _dt.date = _dt.date(2025, 7, 31),
-) -> dict[str, str]:
+    tables: Sequence[TableSpec] = TABLES,
+) -> None:
     """State the nightly schedule leaves when each daily run sees only the
     files landed before it started; later lines are never loaded."""
-    lines = as_landed_lines(
-        checked_lines(raw).where(F.col("sale_date").between(F.lit(start), F.lit(end)))
-    )
-    ok = successful_dates(lines, start, end)
-    return replay(store, lines, ok)
+    lines = as_landed_lines(_in_span(type_once(store, raw), start, end))
+    replay(store, lines, successful_dates(lines), tables)
 
 
 def validated_runs(runs: DataFrame) -> DataFrame:
@@ -256,7 +264,7 @@ def run_outcomes(lines: DataFrame, runs: DataFrame, rows_read: int) -> DataFrame
         F.when(F.col("run_day").isNull(), "invalid_date")
         .when((slice_rows == 0) & (F.col("on_empty") == "error"), "failed")
         .when(slice_rows == 0, "no_data")
-        .when(F.col("rejected_rows") > 0, "rejected")
+        .when(F.col("refusals") > 0, "rejected")
         .otherwise("success")
     )
     valid = F.col("run_day").isNotNull()
@@ -284,7 +292,7 @@ def run_requested_loads(
     successful run decides what it leaves: that run's position is the date's
     ``_seq`` in the one-pass replay.
     """
-    lines = checked_lines(raw)
+    lines = type_once(store, raw)
     outcomes = run_outcomes(lines, runs, raw.count()).persist(StorageLevel.MEMORY_AND_DISK)
     seq = (
         outcomes.where(F.col("status") == "success")
@@ -292,5 +300,4 @@ def run_requested_loads(
         .agg(F.max("_pos").alias(SEQ))
     )
     replay(store, lines, seq)
-    report = outcomes.drop("_pos")
-    return report
+    return outcomes.drop("_pos")

@@ -34,10 +34,10 @@ def _unquoted(field: Column) -> Column:
 
 
 def split_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at a path, read in splits: file_key, landed_at,
+    """The lines of the files at a path or in folders below it, read in splits: file_key, landed_at,
     split (its first byte), place (rising within a split), text and quotes,
     the number of quotes in the split up to the end of the line."""
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file_key"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -107,11 +107,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     malformed ones counted), field counts and the 29 export columns as text,
     null in records whose field count differs from the header's."""
     rows = records.withColumn("values", F.when(F.col("record") == "", F.array()).otherwise(_fields(F.col("record"))))
-    whole = F.size("values") == F.size("header")
+    # All values are cleaned by one expression: one per column would make more
+    # generated code than Java accepts.
+    clean = F.transform("values", lambda field: missing_to_null(_unquoted(field)))
+    rows = rows.withColumn("clean", F.when(F.size("values") == F.size("header"), clean))
+    rows = rows.withColumn("places", F.array(*(F.array_position("header", c) for c in EXPORT_COLUMNS)).cast("array<int>"))
 
-    def value(name: str) -> Column:
-        place = F.array_position("header", name).cast("int")
-        return F.when(whole & (place > 0), missing_to_null(_unquoted(F.get("values", place - 1)))).alias(name)
+    def value(i: int) -> Column:
+        # The place is 0, and the value null, for a column that the header lacks.
+        return F.get("clean", F.get("places", F.lit(i)) - 1)
 
     return rows.select(
         "file_key",
@@ -119,7 +123,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.col("record_no").cast("bigint").alias("record_no"),
         F.size("values").alias("fields"),
         F.size("header").alias("header_fields"),
-        *[value(c) for c in EXPORT_COLUMNS],
+        *[value(i).alias(c) for i, c in enumerate(EXPORT_COLUMNS)],
     )
 
 
@@ -128,7 +132,7 @@ def scan_drops(drops: DataFrame) -> DataFrame:
     missing-value text mapped to null."""
     parsed = parse_drops(drops)
     return parsed.where(F.col("fields") == F.col("header_fields")).select(
-        "file_key", "record_no", *[missing_to_null(c).alias(c) for c in EXPORT_COLUMNS]
+        "file_key", "record_no", *EXPORT_COLUMNS
     )
 
 
