@@ -21,8 +21,7 @@ def scan_csv_drops(spark: SparkSession, root: str) -> DataFrame:
 def land_csv_drops(spark: SparkSession, root: str) -> DataFrame:
     """Land the drops into a landed line table, quarantining malformed
     records."""
-    work = work_dir(spark, "land-drops")
-    return C.land_drops(_drops(spark, root), f"{work}/flat_lines", f"{work}/quarantine")
+    return C.Landing(spark, work_dir(spark, "land-drops")).land(_drops(spark, root))
 
 
 def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:

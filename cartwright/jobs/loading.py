@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cartwright.model import CONFORMED_SCHEMA, SPECS
 from cartwright.operators import normalize as N
-from cartwright.operators.conform import conform_lines, is_rejected, quarantine
+from cartwright.operators.conform import conform_lines, is_rejected
 from cartwright.operators.rebuild import normalization_differences, sales_margin
 from cartwright.plans import loads as L
 from cartwright.plans.history import load_history
+from cartwright.plans.quarantine import split_by_rules
 from cartwright.plans.store import TableStore
 from cartwright.session import work_dir
 from cartwright.sources.staging import stage_slice
@@ -94,11 +95,7 @@ def stage_day_slice(spark: SparkSession, root: str, day: _dt.date = DEFAULT_DAY)
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines a load would reject, with their reasons; accepted lines are
     written as a typed table and quarantined ones beside them."""
-    lines = _lines(spark, root)
-    out = work_dir(spark, "quarantine")
-    lines.where(~is_rejected()).write.parquet(f"{out}/accepted")
-    quarantine(lines).write.parquet(f"{out}/quarantined")
-    return spark.read.parquet(f"{out}/quarantined")
+    return split_by_rules(_lines(spark, root), work_dir(spark, "quarantine")).quarantined
 
 
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:

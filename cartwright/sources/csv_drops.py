@@ -8,7 +8,8 @@ columns are ignored and a column missing from the header reads as null.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,39 +167,51 @@ def as_flat_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _seen_files(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
-    """Names of the files that a table at ``path`` holds rows of; none without a table."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(F.col(key).alias("file_key"))
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "file_key string")
-
+class Landing:
+    """Lines of landed CSV drops, with the records that could not be read.
 
-def land_drops(drops: DataFrame, lines_path: str, quarantine_path: str) -> DataFrame:
-    """Append newly arrived drops to the landed line table at ``lines_path``.
-
-    Files that either table already holds are skipped, so landing the same
-    drop twice adds nothing. Malformed records go to ``quarantine_path``.
-    Returns the rows appended by this run.
+    Every run writes to a folder of its own: the files it took, their lines and their
+    malformed records. A marker written last makes the folder part of the tables. A
+    run that stops before leaves nothing that readers see, and the next run takes the
+    same files again.
     """
-    spark = drops.sparkSession
-    landed = _seen_files(spark, lines_path, RAW_LINE_SCHEMA, "src_file")
-    refused = _seen_files(spark, quarantine_path, QUARANTINE_SCHEMA, "file_key")
-    fresh = drops.join(landed.union(refused).distinct(), "file_key", "left_anti")
-    parsed = parse_drops(fresh).persist()
-    try:
-        new_lines = as_flat_lines(parsed)
-        batch_files = spark.createDataFrame(new_lines.select("src_file").distinct().collect(), "src_file string")
-        new_lines.write.mode("append").parquet(lines_path)
-        parsed.where(F.col("fields") != F.col("header_fields")).select(
-            "file_key", "record_no", "fields", "header_fields", "landed_at"
-        ).write.mode("append").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    table = spark.read.schema(RAW_LINE_SCHEMA).parquet(lines_path)
-    return table.join(batch_files, "src_file", "left_semi").select(*table.columns)
+
+    TABLES = {"files": "file_key string", "lines": RAW_LINE_SCHEMA, "malformed": QUARANTINE_SCHEMA}
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def runs(self) -> list[str]:
+        """Folders of the finished runs."""
+        marked = self._files.globStatus(self._path(f"{self.root}/*/_LANDED"))
+        return sorted(m.getPath().getParent().toString() for m in marked or [])
+
+    def read(self, table: str) -> DataFrame:
+        """``files``, ``lines`` or ``malformed`` of all finished runs."""
+        return self._read(table, self.runs())
+
+    def _read(self, table: str, runs: list[str]) -> DataFrame:
+        schema = self.TABLES[table]
+        return self.spark.read.schema(schema).parquet(*(f"{r}/{table}" for r in runs)) if runs else self.spark.createDataFrame([], schema)
+
+    def _finish(self, run: str) -> None:
+        self._files.create(self._path(f"{run}/_LANDED")).close()
+
+    def land(self, drops: DataFrame) -> DataFrame:
+        """Land the drops whose file has not landed yet; returns their lines."""
+        run = f"{self.root}/{uuid.uuid4().hex}"
+        drops.join(self.read("files"), "file_key", "left_anti").select("file_key").write.parquet(f"{run}/files")
+        parsed = parse_drops(drops.join(self._read("files", [run]), "file_key", "left_semi")).persist()
+        try:
+            as_flat_lines(parsed).write.parquet(f"{run}/lines")
+            broken = parsed.where(F.col("fields") != F.col("header_fields"))
+            broken.select("file_key", "record_no", "fields", "header_fields", "landed_at").write.parquet(f"{run}/malformed")
+        finally:
+            parsed.unpersist()
+        self._finish(run)
+        return self._read("lines", [run])
 
 
 _INT_RE = r"^-?[0-9]+\z"

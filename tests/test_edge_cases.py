@@ -56,10 +56,26 @@ def test_long_fields_and_bare_line_feeds_survive(spark):
 
 def test_landing_again_adds_neither_lines_nor_refused_records(spark):
     drops = spark.createDataFrame([("bad", dt.datetime(2025, 6, 1), "item_id,brand\r\n1\r\n"), ("ok", dt.datetime(2025, 6, 1), "item_id\r\n7\r\n")], DROPS)
-    root = work_dir(spark, "landing")
-    appended = [csv_drops.land_drops(drops, f"{root}/lines", f"{root}/refused").count() for _ in range(3)]
-    assert appended == [1, 0, 0]
-    assert spark.read.parquet(f"{root}/refused").count() == 1
+    landing = csv_drops.Landing(spark, work_dir(spark, "landing"))
+    assert [landing.land(drops).count() for _ in range(3)] == [1, 0, 0]
+    assert landing.read("malformed").count() == landing.read("lines").count() == 1
+
+
+def test_a_landing_that_stops_half_way_loses_no_refused_record(spark, monkeypatch):
+    text = "item_id,brand\r\n1\r\n2,House\r\n"
+    drops = spark.createDataFrame([("f", dt.datetime(2025, 6, 1), text)], DROPS)
+    landing = csv_drops.Landing(spark, work_dir(spark, "landing"))
+
+    def stop(run):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(landing, "_finish", stop)
+    with pytest.raises(RuntimeError):
+        landing.land(drops)
+    assert landing.read("lines").isEmpty()
+    monkeypatch.undo()
+    assert landing.land(drops).count() == 1
+    assert [(r.file_key, r.record_no, r.fields) for r in landing.read("malformed").collect()] == [("f", 1, 1)]
 
 
 def test_csv_files_with_different_column_orders_load(spark, tmp_path):
