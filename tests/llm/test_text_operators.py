@@ -18,7 +18,7 @@ from cartwright.llm.elias_fano import EliasFano
 from cartwright.llm.fingerprints import hash_of, position_of, winnow, with_next_text
 from cartwright.llm.language_model import fit_language_model, score_texts
 from cartwright.llm.licenses import find_notices, scan_licenses
-from cartwright.llm.line_dedup import drop_repeated_lines, repeated_lines
+from cartwright.llm.line_dedup import RARE_PAIRS, drop_repeated_lines, repeated_lines
 from cartwright.llm.mixing import mix_sources, poisson_table
 from cartwright.llm.near_duplicates import group_near_duplicates, simhash
 from cartwright.llm.quality import fit_quality, score_quality
@@ -153,8 +153,14 @@ def test_every_line_within_one_edit_in_five_words_goes(spark):
                 root = [low if r == high else r for r in root]
     for n in (8, 20, 40):
         assert any(len(line) == n and r != i for i, (line, r) in enumerate(zip(lines, root)))
-    found = repeated_lines(table(spark, [(i, " ".join(line)) for i, line in enumerate(lines)])).collect()
-    assert {r.doc_id: r.kept_doc_id for r in found} == {i: r for i, r in enumerate(root) if r != i}
+    expected, docs = {i: r for i, r in enumerate(root) if r != i}, table(spark, [(i, " ".join(line)) for i, line in enumerate(lines)])
+    assert {r.doc_id: r.kept_doc_id for r in repeated_lines(docs, rare_pairs=None).collect()} == expected
+
+
+def test_few_rare_pairs_find_most_similar_lines(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    every, some = ({(r.doc_id, r.line_no) for r in repeated_lines(docs, n).collect()} for n in (None, RARE_PAIRS))
+    assert some <= every and len(some) > 0.98 * len(every)
 
 
 def test_benchmark_items_are_found_in_place(spark, odd, empty):
