@@ -29,13 +29,24 @@ INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 # aimed at a reader. Each starts with fixed characters, which keeps it fast.
 PATTERNS = (r"!!!", r"\*\*\*", r"\byou are (?:an? )?(?:such|total|complete) ", r"\bshut up\b")
 LEXICONS = 12
+LONGEST_WORD = 60  # bytes
 CUT = 0.3
 
 
+def pieces(text: str | None) -> list[bytes]:
+    """The words of a text. Long runs without spaces, as in Chinese, are followed by
+    their overlapping parts of two characters."""
+    words = plain_words(text)
+    for run in [word for word in words if len(word) > LONGEST_WORD and not word.isascii()]:
+        letters = run.decode("utf-8", "ignore")
+        words += [letters[i : i + 2].encode() for i in range(len(letters) - 1)]
+    return words
+
+
 def terms_of(text: str | None) -> set[bytes]:
-    """The first eight, six and four bytes of every word: short starts cover all
+    """The first nine, six and four bytes of every word: short starts cover all
     endings of an insult, longer ones tell it from an innocent relative."""
-    starts = {word[:8] for word in plain_words(text)}
+    starts = {word[:9] for word in pieces(text)}
     return starts.union({start[:6] for start in starts}, {start[:4] for start in starts})
 
 
@@ -64,8 +75,8 @@ class Voters:
 def _in_context(text: str | None) -> tuple:
     """The terms of a text, each with a hash of the word before it."""
     before, found = b"", {}
-    for word in plain_words(text):
-        found[word[:8]] = found[word[:6]] = found[word[:4]] = zlib.crc32(before)
+    for word in pieces(text):
+        found[word[:9]] = found[word[:6]] = found[word[:4]] = zlib.crc32(before)
         before = word
     return ([{"term": term, "context": context} for term, context in found.items()],)
 
@@ -87,7 +98,7 @@ def mine_terms(documents: DataFrame, labels: DataFrame, sample: int, most: int)
         .agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("other"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where("toxic >= 5 and toxic >= 8 * other and toxic - other > 3.3 * sqrt(toxic + other)")
+        .where("toxic >= 4 and toxic >= 8 * other and toxic - other > 2.2 * sqrt(toxic + other)")
         .orderBy(F.desc("toxic"), "term")
         .limit(most)
         .collect()
@@ -101,7 +112,7 @@ def mine_terms(documents: DataFrame, labels: DataFrame, sample: int, most: int)
         if start != term and start in found
         if found[start]["other"] > r["other"] and r["toxic"] > 0.8 * found[start]["toxic"]
     }
-    return sorted((found.keys() - vague) | {word.encode()[:8] for word in INSULTS})
+    return sorted((found.keys() - vague) | {word.encode()[:9] for word in INSULTS})
 
 
 def vote_counts(documents: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarray]:

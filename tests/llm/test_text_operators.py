@@ -228,6 +228,16 @@ def test_classifiers_on_held_out_documents(spark, data_dir, odd, empty, fit, sco
     assert score(odd, fit(empty, labels.limit(0))).count() == odd.count()
 
 
+def test_most_toxic_documents_of_every_language_are_found(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where("doc_id % 4 != 1"))
+    held = score_toxicity(docs, model).join(labels.where("doc_id % 4 = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found = {(r.lang, r.toxic): (r.hits, r.n) for r in held.groupBy("lang", "toxic").agg(F.sum("predicted").alias("hits"), F.count("*").alias("n")).collect()}
+    toxic, clean = ([sum(x) for x in zip(*(v for (_, kind), v in found.items() if kind == k))] for k in (1, 0))
+    assert toxic[0] >= 0.85 * toxic[1] and clean[0] <= 0.02 * clean[1], found
+    assert all(hits >= 0.5 * n for (_, kind), (hits, n) in found.items() if kind == 1), found
+
+
 def test_removed_words_hash_like_plain_text(spark):
     text = prose(12, 30)
     (row,) = remove_repeated_passages(table(spark, [(0, text)])).collect()
