@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm.decontamination import find_benchmark_items
-from cartwright.llm.fingerprints import fingerprint_text, hash_of, likeness, winnow, with_next_text
 from cartwright.llm.language_model import fit_language_model, score_texts
 from cartwright.llm.licenses import scan_licenses
 from cartwright.llm.line_dedup import repeated_lines
@@ -87,32 +86,6 @@ def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, tables_dir, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form of it.
-
-    The edited text ends in the start of the next document instead of its own
-    last quarter, which shows how well fingerprints keep what two texts share.
-    """
-    documents = read_table(spark, tables_dir, "documents")
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next_text(texts)
-    n, changed = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    kept, added = F.substring("text", F.lit(1), n - changed), F.substring("next_text", F.lit(1), changed)
-    rows = rows.withColumn("edited_text", F.concat(kept, added))
-    for text, kept_hashes in (("text", "own"), ("edited_text", "edited"), ("next_text", "following")):
-        rows = winnow(rows, text, kept_hashes)
-    own, edited, following = (F.transform(c, hash_of) for c in ("own", "edited", "following"))
-    return rows.select(
-        "doc_id",
-        n.cast("bigint").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        fingerprint_text("own").alias("fingerprint"),
-        fingerprint_text("edited").alias("edited_fingerprint"),
-        likeness(own, edited).alias("near_edited"),
-        likeness(own, following).alias("near_next"),
-    )
-
-
 def repeated_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that repeats an earlier one, and the one that stays."""
     return repeated_lines(read_table(spark, tables_dir, "documents"))

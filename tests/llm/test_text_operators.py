@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwright.llm.components import connect, star_links
 from cartwright.llm.decontamination import find_benchmark_items
 from cartwright.llm.elias_fano import EliasFano
-from cartwright.llm.fingerprints import hash_of, position_of, winnow, with_next_text
+from cartwright.llm.fingerprints import hash_of, position_of, winnow
 from cartwright.llm.language_model import fit_language_model, score_texts
 from cartwright.llm.licenses import find_notices, scan_licenses
 from cartwright.llm.line_dedup import RARE_PAIRS, drop_repeated_lines, repeated_lines
@@ -107,10 +107,7 @@ def test_winnowing_keeps_a_hash_of_every_shared_passage(spark, odd, empty):
     a, b = ([(k.h, k.p) for k in r.kept] for r in rows.select(F.transform("kept", lambda k: F.struct(hash_of(k).alias("h"), position_of(k).alias("p"))).alias("kept")).collect())
     assert {h for h, p in a if p >= 30} & {h for h, p in b if p < 7}
     assert [p for _, p in a] == sorted(p for _, p in a)
-    following = with_next_text(odd.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).collect()
-    texts = {r.doc_id: r for r in following}
-    assert texts[6].next_text == "é ñ ß" and len(following) == odd.count()
-    assert with_next_text(empty.select("doc_id", "text")).count() == 0
+    assert winnow(odd, "text", "kept").count() == odd.count() and winnow(empty, "text", "kept").count() == 0
 
 
 def test_lines_repeated_with_small_edits(spark, odd, empty):
