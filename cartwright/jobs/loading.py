@@ -11,9 +11,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.model import CONFORMED_SCHEMA, SPECS
+from cartwright.model import CONFORMED_SCHEMA, CUSTOMERS, PRODUCTS, SPECS
 from cartwright.operators import normalize as N
 from cartwright.operators.conform import conform_lines, is_rejected
+from cartwright.operators.history import dimension_versions, products_together
 from cartwright.operators.rebuild import normalization_differences, sales_margin
 from cartwright.plans import loads as L
 from cartwright.plans.history import load_history
@@ -79,6 +80,30 @@ def sales_margin_report(spark: SparkSession, root: str) -> DataFrame:
     return sales_margin(_typed_once(spark, root))
 
 
+def build_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer and product with the days it was valid, written as
+    one table each and returned together."""
+    lines, work = _typed_once(spark, root), work_dir(spark, "dimension-history")
+    current = N.last_row(lines, "item_id", lines.columns).where(~is_rejected())
+    found = []
+    for spec in (CUSTOMERS, PRODUCTS):
+        dimension_versions(current, spec).write.parquet(f"{work}/{spec.name}")
+        versions = spark.read.parquet(f"{work}/{spec.name}").withColumnRenamed(spec.key, "key_value")
+        found.append(versions.select(F.lit(spec.name).alias("table_name"), "*"))
+    return found[0].unionByName(found[1], allowMissingColumns=True)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that are in the same baskets, and how much more often than by chance."""
+    columns = ("item_id", "sale_id", "product_id")
+    return products_together(N.last_row(read_lines(spark, root), "item_id", columns))
+
+
+def trace_line_fates(spark: SparkSession, root: str) -> DataFrame:
+    """What the nightly loads did with every landed line."""
+    return L.line_fates(L.type_once(new_store(spark, root, "line-fates"), read_lines(spark, root)))
+
+
 def day_slice(spark: SparkSession, root: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
     """The conformed lines of one calendar sale date (time of day ignored)."""
     raw = read_lines(spark, root).where(F.col("sale_date").startswith(day.isoformat()))

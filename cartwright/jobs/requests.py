@@ -53,7 +53,7 @@ def update_key_cascade(spark: SparkSession, root: str) -> DataFrame:
     tables = read_stored(spark, root)
     reqs = _requests(spark, root).where(F.col("action") == "rekey")
     judged = R.judge(tables, reqs).persist()
-    _publish(spark, root, R.apply_judged(tables, judged), list(SPECS), "update-key")
+    _publish(spark, root, R.apply_judged(tables, R.without_collisions(judged)), list(SPECS), "update-key")
     return judged.select(
         "request_id", "entity", "target_id", "new_id", "outcome",
         F.col("rows_main").alias("rows_rekeyed"), F.col("rows_child").alias("child_rows"),

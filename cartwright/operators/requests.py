@@ -9,9 +9,13 @@ is collected: the request list can be as large as the tables allow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.session import checkpoint_root
+
 # entity -> (table, key column); child references: entity -> (table, column)
 PARENTS = {"customer": ("customers", "customer_id"), "product": ("products", "product_id"), "sale": ("sales", "sale_id")}
 CHILDREN = {"customer": ("sales", "customer_id"), "product": ("sale_items", "product_id"), "sale": ("sale_items", "sale_id")}
@@ -82,13 +86,33 @@ def judge(tables: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
     )
 
 
+def without_collisions(judged: DataFrame) -> DataFrame:
+    """``judged`` without the re-keys that would give two entities one key.
+
+    Applied re-keys are taken in request order; one is left out if another taken before
+    it, of the same entity, has the same target or the same new key. Each round takes
+    the re-keys that come first for both their keys, and drops what they rule out.
+    """
+    checkpoint_root(judged.sparkSession)
+    rekeys = judged.where("outcome = 'applied'")
+    pending, taken = rekeys.select("request_id", "requested_at", "entity", "target_id", "new_id").checkpoint(), []
+    order = F.struct("requested_at", "request_id")
+    while not pending.isEmpty():
+        firsts = [F.min(order).over(Window.partitionBy("entity", key)) for key in ("target_id", "new_id")]
+        ranked = pending.withColumns({"by_target": firsts[0], "by_new": firsts[1]})
+        ready = ranked.where((order == F.col("by_target")) & (order == F.col("by_new"))).select(*pending.columns).checkpoint()
+        taken.append(ready.select("request_id"))
+        for key in ("target_id", "new_id"):
+            pending = pending.join(ready.select("entity", key), ["entity", key], "left_anti")
+        pending = pending.checkpoint()
+    others = judged.where("outcome != 'applied'")
+    return others.unionByName(rekeys.join(reduce(DataFrame.union, taken), "request_id", "left_semi")) if taken else others
+
+
 def _mapping(judged: DataFrame, entity: str, col: str) -> DataFrame:
-    """Old and new key of each applied re-key. Of requests for one target, and
-    of those for one new key, the earliest counts, so keys stay unique."""
+    """Old and new key of each applied re-key."""
     applied = judged.where((F.col("outcome") == "applied") & (F.col("entity") == entity))
-    order = F.struct("requested_at", "request_id")
-    once = applied.groupBy("target_id").agg(F.min_by("new_id", order).alias("new_id"), F.min(order).alias("order"))
-    return once.groupBy(F.col("new_id").alias(f"_new_{col}")).agg(F.min_by("target_id", "order").alias(col))
+    return applied.select(F.col("target_id").alias(col), F.col("new_id").alias(f"_new_{col}"))
 
 
 def _deleted(judged: DataFrame, entity: str, col: str, outcomes: tuple[str, ...]) -> DataFrame:
@@ -103,8 +127,8 @@ def _rekey(df: DataFrame, mapping: DataFrame, col: str) -> DataFrame:
 
 
 def apply_judged(tables: dict[str, DataFrame], judged: DataFrame) -> dict[str, DataFrame]:
-    """Apply judged requests at once; the caller guarantees they touch
-    disjoint keys (or were each judged alone and are meant to combine)."""
+    """Apply judged requests at once; the caller guarantees that no two re-keys
+    share a target or a new key (see ``without_collisions``)."""
     customers = tables["customers"].join(_deleted(judged, "customer", "customer_id", ("deleted",)), "customer_id", "left_anti")
     products = tables["products"].join(_deleted(judged, "product", "product_id", ("deleted",)), "product_id", "left_anti")
     dead_sales = _deleted(judged, "sale", "sale_id", ("deleted", "not_found"))

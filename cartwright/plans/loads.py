@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions import parse_compact_date, recompute_item_total
@@ -40,7 +40,7 @@ REPORT_SCHEMA = (
 )
 
 # What loads read of a typed line.
-_LOADED = sorted({c for t in TABLES for c in t.columns} | {*FILE_ORDER, "_rejected"})
+LOADED_COLUMNS = sorted({c for t in TABLES for c in t.columns} | {*FILE_ORDER, "_rejected"})
 
 
 class EmptySliceError(RuntimeError):
@@ -73,7 +73,7 @@ def type_once(store: TableStore, raw: DataFrame, recompute: bool = False) -> Dat
     """``checked_lines`` written beside the store's tables and read back, so that
     judging the dates and filling each table don't type the lines again."""
     path = f"{store.root}/_lines/{uuid.uuid4().hex[:12]}"
-    checked_lines(raw, recompute).where(F.col("sale_date").isNotNull()).select(*_LOADED).write.parquet(path)
+    checked_lines(raw, recompute).select(*LOADED_COLUMNS).write.parquet(path)
     return store.spark.read.parquet(path)
 
 
@@ -212,11 +212,14 @@ def _in_span(lines: DataFrame, start: _dt.date | None, end: _dt.date | None) ->
     return lines if end is None else lines.where(F.col("sale_date") <= F.lit(end))
 
 
+def _run_start() -> Column:
+    return F.to_timestamp_ntz(F.date_add("sale_date", 1)) + F.expr("INTERVAL 2 HOURS")
+
+
 def as_landed_lines(lines: DataFrame) -> DataFrame:
     """Lines visible to the scheduled run of their date, which starts at
     D + 1 day, 02:00 and sees only files landed by then."""
-    cutoff = F.to_timestamp_ntz(F.date_add("sale_date", 1)) + F.expr("INTERVAL 2 HOURS")
-    return lines.where(F.col("landed_at") <= cutoff)
+    return lines.where(F.col("landed_at") <= _run_start())
 
 
 def ingest_as_landed(
@@ -233,6 +236,36 @@ def ingest_as_landed(
     replay(store, lines, successful_dates(lines), tables)
 
 
+def line_fates(
+    lines: DataFrame, start: _dt.date = _dt.date(2025, 5, 1), end: _dt.date = _dt.date(2025, 7, 31)
+) -> DataFrame:
+    """What ``ingest_as_landed`` did with every line of ``type_once``: src_file, src_row,
+    item_id, sale_date, fate, stored_file and stored_row.
+
+    fate is 'undated', 'unscheduled' (outside the span), 'late' (landed after its run
+    began), 'rejected' (with its date), 'stored' or 'replaced'. The last two columns name
+    the line that the item's stored row comes from. Copies of a line count once.
+    """
+    seen = as_landed_lines(_in_span(lines, start, end))
+    # One row per day, so it is broadcast.
+    loaded = F.broadcast(successful_dates(seen).select(F.col("sale_date").alias("loaded_date")))
+    taken = seen.join(loaded, F.col("sale_date") == F.col("loaded_date"), "left_semi")
+    place = F.struct("src_file", "src_row")
+    winners = taken.groupBy("item_id").agg(F.max_by(place, F.struct("sale_date", *FILE_ORDER)).alias("stored"))
+    judged = lines.dropDuplicates(["src_file", "src_row"]).join(winners, "item_id", "left")
+    judged = judged.join(loaded, F.col("sale_date") == F.col("loaded_date"), "left")
+    fate = (
+        F.when(F.col("sale_date").isNull(), "undated")
+        .when(~F.col("sale_date").between(F.lit(start), F.lit(end)), "unscheduled")
+        .when(F.col("landed_at") > _run_start(), "late")
+        .when(F.col("loaded_date").isNull(), "rejected")
+        .when(place == F.col("stored"), "stored")
+        .otherwise("replaced")
+    )
+    stored = (F.col("stored.src_file").alias("stored_file"), F.col("stored.src_row").alias("stored_row"))
+    return judged.select("src_file", "src_row", "item_id", "sale_date", fate.alias("fate"), *stored)
+
+
 def validated_runs(runs: DataFrame) -> DataFrame:
     """load_runs with run_day (null when invalid) and the run's position in
     request order (requested_at, then run_id).

@@ -121,11 +121,14 @@ def test_a_sale_total_out_of_range_rejects_the_load_before_any_write(spark):
 
 def test_colliding_rekeys_leave_keys_unique(spark):
     at = dt.datetime(2025, 6, 1)
-    rows = [(1, at, 1, 9), (2, at, 2, 9), (3, at, 3, 7), (4, at, 3, 8)]
+    pairs = [(1, 9), (2, 9), (3, 7), (3, 8), (2, 6), (4, 8), (5, 6)]
+    rows = [(n, at, target, new) for n, (target, new) in enumerate(pairs)]
     schema = "request_id bigint, requested_at timestamp_ntz, target_id bigint, new_id bigint"
     judged = spark.createDataFrame(rows, schema).withColumns({"outcome": F.lit("applied"), "entity": F.lit("customer")})
-    pairs = requests._mapping(judged, "customer", "customer_id").select("customer_id", "_new_customer_id").collect()
-    assert sorted(map(tuple, pairs)) == [(1, 9), (3, 7)]
+    taken = {(r.target_id, r.new_id) for r in requests.without_collisions(judged).collect()}
+    # 2 may still become 6, because 1 was first to take 9.
+    assert taken == {(1, 9), (3, 7), (2, 6), (4, 8)}
+    assert requests.without_collisions(judged.withColumn("outcome", F.lit("conflict"))).count() == len(pairs)
 
 
 def test_stored_totals_are_compared_with_their_items(spark):
