@@ -16,12 +16,22 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return R.distinct_requests(read_dataset(spark, root, "entity_requests"))
 
 
-def _publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], names: list[str], name: str) -> TableStore:
-    store = TableStore(spark, work_dir(spark, name), base=stored_paths(root))
+def _publish(store: TableStore, names: list[str], keys: dict[str, DataFrame], rows: dict[str, DataFrame]) -> None:
+    """Replace all rows that have ``keys`` by ``rows``, in all tables together. Only the
+    key ranges of these rows are rewritten."""
     change = store.change()
-    for t in names:
-        change.write(t, tables[t])
+    for name in names:
+        change.upsert(name, rows[name], replace_keys=keys[name])
     change.commit()
+
+
+def _apply(spark: SparkSession, root: str, judged: DataFrame, names: list[str]) -> TableStore:
+    """Apply requests that were each judged alone to the stored tables."""
+    store = TableStore(spark, work_dir(spark, "requests"), base=stored_paths(root))
+    tables = store.tables()
+    keys = R.changed_keys(tables, judged)
+    rows = R.apply_judged({name: R.with_keys(tables[name], keys[name]) for name in SPECS}, judged)
+    _publish(store, names, keys, rows)
     return store
 
 
@@ -31,7 +41,7 @@ def delete_restrict(spark: SparkSession, root: str) -> DataFrame:
     tables = read_stored(spark, root)
     reqs = _requests(spark, root).where((F.col("action") == "delete") & F.col("entity").isin("customer", "product"))
     judged = R.judge(tables, reqs).persist()
-    _publish(spark, root, R.apply_judged(tables, judged), ["customers", "products"], "delete-restrict")
+    _apply(spark, root, judged, ["customers", "products"])
     return judged.select(
         "request_id", "entity", "target_id", "outcome", F.col("rows_main").alias("rows_deleted")
     )
@@ -42,7 +52,7 @@ def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     tables = read_stored(spark, root)
     reqs = _requests(spark, root).where((F.col("action") == "delete") & (F.col("entity") == "sale"))
     judged = R.judge(tables, reqs).persist()
-    _publish(spark, root, R.apply_judged(tables, judged), ["sales", "sale_items"], "delete-cascade")
+    _apply(spark, root, judged, ["sales", "sale_items"])
     return judged.select(
         "request_id", "target_id", "outcome", F.col("rows_main").alias("sale_rows"), F.col("rows_child").alias("item_rows")
     )
@@ -53,7 +63,7 @@ def update_key_cascade(spark: SparkSession, root: str) -> DataFrame:
     tables = read_stored(spark, root)
     reqs = _requests(spark, root).where(F.col("action") == "rekey")
     judged = R.judge(tables, reqs).persist()
-    _publish(spark, root, R.apply_judged(tables, R.without_collisions(judged)), list(SPECS), "update-key")
+    _apply(spark, root, R.without_collisions(judged), list(SPECS))
     return judged.select(
         "request_id", "entity", "target_id", "new_id", "outcome",
         F.col("rows_main").alias("rows_rekeyed"), F.col("rows_child").alias("child_rows"),
@@ -110,9 +120,15 @@ def apply_entity_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply all delete and re-key requests in request order, each against
     the state the earlier ones left, and publish the four tables once."""
     work = work_dir(spark, "entity-requests")
-    results, final = apply_in_order(spark, read_stored(spark, root), _requests(spark, root), work)
-    change = TableStore(spark, f"{work}/tables", base=stored_paths(root)).change()
-    for t in SPECS:
-        change.write(t, final[t])
-    change.commit()
+    requests = _requests(spark, root)
+    store = TableStore(spark, f"{work}/tables", base=stored_paths(root))
+    tables = store.tables()
+    results, final = apply_in_order(spark, tables, requests, work)
+    inside, _ = R.split_footprint(tables, R.footprint_keys(requests))
+    keys = {name: inside[name].select(SPECS[name].key).distinct() for name in SPECS}
+    # A re-keyed row has a key that no row had before.
+    new = requests.where("new_id is not null")
+    for entity, (name, key) in R.PARENTS.items():
+        keys[name] = keys[name].union(new.where(F.col("entity") == entity).select(F.col("new_id").alias(key))).distinct()
+    _publish(store, list(SPECS), keys, {name: R.with_keys(final[name], keys[name]) for name in SPECS})
     return results

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.model import SPECS
 from cartwright.session import checkpoint_root
 
 # entity -> (table, key column); child references: entity -> (table, column)
@@ -145,6 +146,26 @@ def apply_judged(tables: dict[str, DataFrame], judged: DataFrame) -> dict[str, D
     }
 
 
+def changed_keys(tables: dict[str, DataFrame], judged: DataFrame) -> dict[str, DataFrame]:
+    """Per table, the keys of the rows that applying ``judged`` deletes or changes."""
+    named = {}
+    for entity, (_, key) in PARENTS.items():
+        outcomes = ("applied", "deleted", "not_found") if entity == "sale" else ("applied", "deleted")
+        named[key] = judged.where((F.col("entity") == entity) & F.col("outcome").isin(*outcomes)).select(F.col("target_id").alias(key)).distinct()
+    found = {}
+    for name, rows in tables.items():
+        key = SPECS[name].key
+        parts = [rows.join(keys, column, "left_semi").select(key) for column, keys in named.items() if column in rows.columns]
+        found[name] = reduce(DataFrame.union, parts).distinct()
+    return found
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key ``keys`` lists; a null key stands for rows without one."""
+    (key,) = keys.columns
+    return rows.join(keys.toDF("listed"), F.col(key).eqNullSafe(F.col("listed")), "left_semi")
+
+
 def request_keys(tables: dict[str, DataFrame], pending: DataFrame) -> DataFrame:
     """(pos, entity, k, exclusive): every key whose state a pending request
     reads or changes in the current tables.

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cartwright.model import SPECS
 
 RANGE = "key_range"
+NO_RANGE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null
 
 # Keys per range: about a million rows per folder at full density.
 DEFAULT_WIDTH = 1 << 20
@@ -144,7 +145,7 @@ class Change:
 
         ``replace_keys`` (one column named like the key) widens the keys whose
         stored rows are removed: a key listed there but absent from the batch
-        disappears.
+        disappears. A null key stands for the rows without one.
         """
         key = SPECS[name].key
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -157,10 +158,10 @@ class Change:
             else:
                 # One row per key range, not per key.
                 ranges = keys.select(key_range(key, self.store.width).alias(RANGE)).distinct().collect()
-                touched = {f"{RANGE}={r[0]}" for r in ranges if r[0] is not None}
+                touched = {f"{RANGE}={NO_RANGE if r[0] is None else r[0]}" for r in ranges}
                 others = {n: folder for n, folder in self.folders[name].items() if n not in touched}
                 stored = self.store.rows_in(name, set(self.folders[name].values()) - set(others.values()))
-            kept = stored.join(keys, key, "left_anti")
+            kept = stored.join(keys.toDF("replaced"), F.col(key).eqNullSafe(F.col("replaced")), "left_anti")
             self.folders[name] = others | self._written(name, kept.unionByName(batch.select(*kept.columns)))
         finally:
             batch.unpersist()

@@ -205,3 +205,31 @@ def test_requests_judged_alone_match_brute_force(spark, data_dir):
     got.update({r.request_id: (r.outcome, r.rows_rekeyed, r.child_rows)
                 for r in requests.update_key_cascade(spark, root).collect()})
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_published_tables_are_those_after_all_requests(spark, data_dir, folder, monkeypatch):
+    root, stores = os.path.join(data_dir, folder), []
+    publish = requests._publish
+    monkeypatch.setattr(requests, "_publish", lambda store, *args: (stores.append(store), publish(store, *args)))
+    requests.apply_entity_requests(spark, root)
+    requests.update_key_cascade(spark, root)
+    stored = read_stored(spark, root)
+    reqs_df = R.distinct_requests(read_dataset(spark, root, "entity_requests"))
+    tables, alone = ({n: [r.asDict() for r in stored[n].select(*SPECS[n].columns).collect()] for n in SPECS} for _ in range(2))
+    brute_force_requests(tables, [r.asDict() for r in reqs_df.collect()])
+    rekeys = sorted((r for r in reqs_df.where("action = 'rekey'").collect()), key=lambda r: (r.requested_at, r.request_id))
+    moved = {entity: {} for entity in PARENT}
+    for r in rekeys:
+        table, key = PARENT[r.entity]
+        known = {row[key] for row in alone[table]}
+        if r.target_id in known and r.new_id is not None and r.new_id not in known and r.target_id not in moved[r.entity] and r.new_id not in moved[r.entity].values():
+            moved[r.entity][r.target_id] = r.new_id
+    for entity, pairs in moved.items():
+        for table, key in (PARENT[entity], CHILD[entity]):
+            for row in alone[table]:
+                row[key] = pairs.get(row[key], row[key])
+    for store, expected in zip(stores, (tables, alone)):
+        for n in SPECS:
+            want = sorted((tuple(row[c] for c in SPECS[n].columns) for row in expected[n]), key=str)
+            assert sorted(map(tuple, store.read(n).collect()), key=str) == want, n
