@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.model import SPECS
 from cartwright.operators import requests as R
+from cartwright.plans.erasure import erase_customers
 from cartwright.plans.store import TableStore
 from cartwright.session import work_dir
 from cartwright.sources.tables import read_dataset, read_stored, stored_paths
@@ -70,6 +71,15 @@ def update_key_cascade(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def erase_customer_data(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the personal data of all customers whose deletion was asked for, and report
+    what was found of each."""
+    asked = read_dataset(spark, root, "entity_requests").where("action = 'delete' and entity = 'customer'")
+    ids = asked.select(F.col("target_id").alias("customer_id")).distinct()
+    tables = [read_dataset(spark, root, name) for name in ("dim_customer", "flat_lines", "csv_files")]
+    return erase_customers(ids, *tables, work_dir(spark, "erasure"))
+
+
 def apply_in_order(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame,
                    work: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply requests in request order, each against the state the earlier

@@ -144,6 +144,27 @@ def malformed_records(drops: DataFrame) -> DataFrame:
     )
 
 
+def replace_fields(drops: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
+    """The drops with empty fields for ``columns`` in the records that ``places``
+    (file_key, record_no) lists; all other text stays as it is."""
+    texts = F.regexp_extract_all("content", F.lit(_RECORD), 1)
+    files = drops.withColumn("records", texts)
+    # Without a last line break, the nothing after it is no record.
+    ended = F.col("content").endswith("\r\n") | (F.col("content") == "")
+    count = F.size("records") - F.when(ended, 0).otherwise(1)
+    files = files.withColumn("records", F.slice("records", F.lit(1), count))
+    header = F.transform(_fields(F.get("records", F.lit(0))), _unquoted)
+    changed = F.transform(header, lambda name: name.isin(*columns))
+    rows = files.select("file_key", changed.alias("changed"), F.posexplode("records").alias("record_no", "record"))
+    found = rows.join(places.withColumn("listed", F.lit(True)), ["file_key", "record_no"], "left")
+    fields = F.transform(_fields(F.col("record")), lambda field, i: F.when(F.get("changed", i), "").otherwise(field))
+    record = F.when(F.col("listed"), F.array_join(fields, ",")).otherwise(F.col("record"))
+    # A drop is one value, so its records fit one row again.
+    parts = F.array_sort(F.collect_list(F.struct("record_no", record.alias("record"))))
+    contents = found.groupBy("file_key").agg(F.array_join(parts["record"], "\r\n").alias("content"))
+    return drops.drop("content").join(contents, "file_key").select(*drops.columns)
+
+
 def _integer(c: str, type_: str):
     t = F.col(c)
     return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast(type_))
