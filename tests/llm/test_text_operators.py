@@ -21,7 +21,7 @@ from cartwright.llm.licenses import find_notices, scan_licenses
 from cartwright.llm.line_dedup import RARE_PAIRS, drop_repeated_lines, repeated_lines
 from cartwright.llm.mixing import mix_sources, poisson_table
 from cartwright.llm.near_duplicates import group_near_duplicates, simhash
-from cartwright.llm.quality import fit_quality, score_quality
+from cartwright.llm.quality import fit_quality, measure, score_quality
 from cartwright.llm.substring_dedup import remove_repeated_passages
 from cartwright.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -225,6 +225,17 @@ def test_classifiers_on_held_out_documents(spark, data_dir, odd, empty, fit, sco
     assert score(odd, fit(empty, labels.limit(0))).count() == odd.count()
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    n = 24_000
+    good = F.col("id") % 3 > 0
+    text = F.when(good, F.concat(F.lit("plain words about "), F.col("id"))).otherwise(F.repeat(F.lit("$ "), (F.col("id") % 7 + 1).cast("int")))
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"), good.cast("int").alias("quality"))
+    model = fit_quality(rows, rows)
+    measures = [measure(r.text) for r in rows.select("text").collect()]
+    assert model.mean == pytest.approx(np.mean(measures, axis=0), abs=1e-9)
+    assert score_quality(rows, model).join(rows, "doc_id").where("predicted != quality").count() == 0
+
+
 def test_most_toxic_documents_of_every_language_are_found(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where("doc_id % 4 != 1"))
