@@ -18,7 +18,7 @@ from cartwright.llm.elias_fano import EliasFano
 from cartwright.llm.fingerprints import hash_of, position_of, winnow
 from cartwright.llm.language_model import fit_language_model, score_texts
 from cartwright.llm.licenses import find_notices, scan_licenses
-from cartwright.llm.line_dedup import RARE_PAIRS, drop_repeated_lines, repeated_lines
+from cartwright.llm.line_dedup import RARE_PAIRS, _commonness, drop_repeated_lines, repeated_lines
 from cartwright.llm.mixing import mix_sources, poisson_table
 from cartwright.llm.near_duplicates import group_near_duplicates, simhash
 from cartwright.llm.quality import fit_quality, measure, score_quality
@@ -160,6 +160,14 @@ def test_few_rare_pairs_find_most_similar_lines(spark, data_dir):
     assert some <= every and len(some) > 0.98 * len(every)
 
 
+def test_word_pairs_of_every_document_count(spark):
+    # Each of ten documents among many repeats a pair of its own.
+    text = F.when(F.col("id") % 1200 == 0, F.repeat(F.concat(F.lit("a"), "id", F.lit(" ")), F.lit(65)))
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.coalesce(text, F.concat_ws(" ", *["id"] * 4)).alias("text"))
+    (levels,) = spark.range(1).select(_commonness(docs)).first()
+    assert sorted(levels)[-10:] == [6] * 10 and len(levels) >= 1 << 16
+
+
 def test_benchmark_items_are_found_in_place(spark, odd, empty):
     item, other = prose(7, 30), prose(8, 25)
     items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, ""), (5, "fa fe")], "item_id int, text string")
