@@ -62,16 +62,21 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     """Item ids present on several raw rows: rows, distinct versions over the
     export columns (raw text, nulls equal), files and arrival span.
 
-    The repeated ids are found first, so only their lines are compared.
+    A version is told by 128 bits of hashes, so no line is moved whole. Repeated
+    ids are found first, so only their lines are compared.
     """
     repeated = raw.groupBy(F.col("item_id").alias("repeated_id")).count().where("count > 1")
-    version = F.struct(*[c for c in EXPORT_COLUMNS if c != "item_id"])
+    texts = [c for c in EXPORT_COLUMNS if c != "item_id"]
+    # A hash skips nulls, so their places are hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in texts])
+    version = F.struct(*[F.xxhash64(F.lit(seed), nulls, *texts).alias(f"h{seed}") for seed in (0, 1)])
     return (
-        raw.join(repeated, F.col("item_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+        raw.select("item_id", "src_file", "landed_at", version.alias("version"))
+        .join(repeated, F.col("item_id").eqNullSafe(F.col("repeated_id")), "left_semi")
         .groupBy("item_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(version).alias("versions"),
+            F.count_distinct("version").alias("versions"),
             F.count_distinct("src_file").alias("files"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),

@@ -70,3 +70,10 @@ def test_date_partitioned_lines_prune_to_one_date(spark, data_dir):
     back = spark.read.schema(CONFORMED_SCHEMA).parquet(path).where(F.col("sale_date") == F.lit(dt.date(2025, 6, 16)))
     p = plan(back)
     assert "PartitionFilters: [isnotnull(sale_date" in p and "2025-06-16" in p
+
+
+def test_repeated_lines_move_hashes_instead_of_texts(spark, data_dir):
+    p = plan(quality.repeated_lines(spark, os.path.join(data_dir, "sf0.001")))
+    # What is grouped and joined follows the only projection that reads the texts.
+    readers = [line for line in p.splitlines() if "first_name" in line and "FileScan" not in line]
+    assert readers and all("xxhash64" in line for line in readers)
