@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.model import CONFORMED_SCHEMA, CUSTOMERS, PRODUCTS, SPECS
+from cartwright.model import CONFORMED_SCHEMA, CUSTOMERS, FILE_ORDER, PRODUCTS, SPECS, TableSpec
 from cartwright.operators import normalize as N
 from cartwright.operators.conform import conform_lines, is_rejected
 from cartwright.operators.history import dimension_versions, products_together
@@ -80,14 +80,20 @@ def sales_margin_report(spark: SparkSession, root: str) -> DataFrame:
     return sales_margin(_typed_once(spark, root))
 
 
+def _accepted_current(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The current line of every item unless a load rejects it, with no more columns
+    than the versions of one table are made of."""
+    judged = lines.withColumn("rejected", is_rejected())
+    return N.last_row(judged, "item_id", (*spec.columns, "sale_date", *FILE_ORDER, "rejected")).where("not rejected")
+
+
 def build_dimension_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each customer and product with the days it was valid, written as
     one table each and returned together."""
     lines, work = _typed_once(spark, root), work_dir(spark, "dimension-history")
-    current = N.last_row(lines, "item_id", lines.columns).where(~is_rejected())
     found = []
     for spec in (CUSTOMERS, PRODUCTS):
-        dimension_versions(current, spec).write.parquet(f"{work}/{spec.name}")
+        dimension_versions(_accepted_current(lines, spec), spec).write.parquet(f"{work}/{spec.name}")
         versions = spark.read.parquet(f"{work}/{spec.name}").withColumnRenamed(spec.key, "key_value")
         found.append(versions.select(F.lit(spec.name).alias("table_name"), "*"))
     return found[0].unionByName(found[1], allowMissingColumns=True)

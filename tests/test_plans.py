@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwright.jobs import integrity, loading, profiling, quality
-from cartwright.model import CONFORMED_SCHEMA, TABLES
+from cartwright.model import CONFORMED_SCHEMA, CUSTOMERS, PRODUCTS, TABLES
 from cartwright.operators.conform import conform_lines
 from cartwright.session import work_dir
 from cartwright.sources.partitioned import write_by_date
@@ -77,3 +77,11 @@ def test_repeated_lines_move_hashes_instead_of_texts(spark, data_dir):
     # What is grouped and joined follows the only projection that reads the texts.
     readers = [line for line in p.splitlines() if "first_name" in line and "FileScan" not in line]
     assert readers and all("xxhash64" in line for line in readers)
+
+
+def test_dimension_history_moves_only_the_columns_of_its_table(spark, data_dir):
+    lines = conform_lines(read_lines(spark, os.path.join(data_dir, "sf0.001")))
+    for spec, other in ((CUSTOMERS, "brand#"), (PRODUCTS, "email#")):
+        p = plan(loading._accepted_current(lines, spec))
+        grouped = [line for line in p.splitlines() if "Aggregate(" in line]
+        assert grouped and not any(other in line for line in grouped)
