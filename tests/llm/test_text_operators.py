@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cartwright.llm.components import connect, star_links
+from cartwright.llm.components import connect, settle, star_links
 from cartwright.llm.decontamination import find_benchmark_items
 from cartwright.llm.elias_fano import EliasFano
 from cartwright.llm.fingerprints import hash_of, position_of, winnow
@@ -83,6 +84,20 @@ def test_components_of_chains_and_stars(spark):
     assert dict(zip(items.tolist(), ends.tolist())) == {3: 1, 5: 1, 9: 8}
 
 
+def test_settled_rows_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    rows = settle(spark.range(1000).groupBy((F.col("id") % 7).alias("part")).count())
+    until = time.time() + 10  # files go in the background
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 7
+
+
 def test_passages_of_earlier_documents_go(odd, empty):
     window, rows = 13, [(r.doc_id, (r.text or "").split()) for r in odd.collect()]
     first: dict = {}
