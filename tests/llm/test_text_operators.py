@@ -24,7 +24,7 @@ from cartwright.llm.mixing import mix_sources, poisson_table
 from cartwright.llm.near_duplicates import group_near_duplicates, simhash
 from cartwright.llm.quality import fit_quality, measure, score_quality
 from cartwright.llm.substring_dedup import remove_repeated_passages
-from cartwright.llm.toxicity import fit_toxicity, score_toxicity
+from cartwright.llm.toxicity import fit_toxicity, mine_terms, score_toxicity
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("ara", "elo", "imu", "onde", "usti")]
 SCHEMA = "doc_id bigint, text string, source string, score string, line string, copy int, `a.b` int"
@@ -259,6 +259,15 @@ def test_quality_is_learned_from_every_labelled_document(spark):
     assert score_quality(rows, model).join(rows, "doc_id").where("predicted != quality").count() == 0
 
 
+def test_toxic_terms_are_counted_in_every_labelled_document(spark):
+    # Made-up texts: "garden" is in 20 of 300 toxic and some 30 of 5,700 other documents, "gruzzle" in toxic ones only.
+    toxic, n = F.col("id") % 20 == 0, F.col("id")
+    word = F.when(toxic, F.when(n % 300 == 0, "garden").otherwise("gruzzle")).when(n % 190 == 1, "garden").otherwise("plain")
+    docs = spark.range(6000).select(n.alias("doc_id"), F.concat(F.lit("n"), n, F.lit(" "), word).alias("text"), toxic.cast("int").alias("toxic"))
+    terms = mine_terms(docs, docs.select("doc_id", "toxic"), 300, 50)
+    assert b"gruzzle" in terms and b"garden" not in terms
+
+
 def test_most_toxic_documents_of_every_language_are_found(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where("doc_id % 4 != 1"))
