@@ -27,14 +27,11 @@ def parse_money(c: Column | str) -> Column:
     """Decimal text to DECIMAL(10,2), rounding half up; null when not a number
     or when the absolute value reaches the DECIMAL(10,2) limit.
 
-    Half-up rounding to cents depends only on the third decimal digit, so the
-    text is cut after three decimals before the exact decimal cast; no float
-    is involved and no double rounding can occur. DECIMAL(18,3) stays in a
-    long; the final cast gives null from 100000000 on.
+    The cast rounds the exact decimal text once; no float is involved. The pattern
+    keeps out exponents, which the cast would read.
     """
     t = F.trim(_col(c))
-    cut = F.regexp_replace(t, r"^(-?[0-9]+\.[0-9]{3})[0-9]+\z", "$1")
-    return F.when(t.rlike(_DECIMAL_RE), F.round(cut.try_cast("decimal(18,3)"), 2).try_cast(MONEY))
+    return F.when(t.rlike(_DECIMAL_RE), t.try_cast(MONEY))
 
 
 def parse_sale_date(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ from cartwright.plans import loads as L
 from cartwright.plans.history import load_history
 from cartwright.plans.quarantine import split_by_rules
 from cartwright.plans.store import TableStore
-from cartwright.session import work_dir
+from cartwright.session import split_wide_code, work_dir
 from cartwright.sources.staging import stage_slice
 from cartwright.sources.tables import read_dataset, read_lines, read_stored, stored_paths
 
@@ -66,7 +66,8 @@ def dedupe_lines(spark: SparkSession, root: str) -> DataFrame:
 def _typed_once(spark: SparkSession, root: str) -> DataFrame:
     """The typed lines as a written table, for jobs that read them several times."""
     path = f"{work_dir(spark, 'typed-lines')}/lines"
-    _lines(spark, root).write.parquet(path)
+    with split_wide_code(spark):
+        _lines(spark, root).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -30,7 +30,7 @@ from cartwright.model import CUSTOMERS, FILE_ORDER, MONEY_LIMIT, PRODUCTS, SALE_
 from cartwright.operators.conform import conform_lines, is_rejected
 from cartwright.operators.normalize import batch_for, variant_counts
 from cartwright.plans.store import TableStore
-from cartwright.session import checkpoint_root
+from cartwright.session import checkpoint_root, split_wide_code
 
 SEQ = "_seq"
 
@@ -39,8 +39,13 @@ REPORT_SCHEMA = (
     "customers bigint, products bigint, sales bigint, items bigint"
 )
 
-# What loads read of a typed line.
-LOADED_COLUMNS = sorted({c for t in TABLES for c in t.columns} | {*FILE_ORDER, "_rejected"})
+
+def loaded_columns(tables: Sequence[TableSpec]) -> list[str]:
+    """What loads of some tables read of a typed line."""
+    return sorted({c for t in tables for c in t.columns} | {"sale_id", "sale_date", "item_total", *FILE_ORDER, "_rejected"})
+
+
+LOADED_COLUMNS = loaded_columns(TABLES)
 
 
 class EmptySliceError(RuntimeError):
@@ -69,11 +74,13 @@ def checked_lines(raw: DataFrame, recompute: bool = False) -> DataFrame:
     return c.withColumn("_rejected", is_rejected())
 
 
-def type_once(store: TableStore, raw: DataFrame, recompute: bool = False) -> DataFrame:
+def type_once(store: TableStore, raw: DataFrame, recompute: bool = False, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """``checked_lines`` written beside the store's tables and read back, so that
-    judging the dates and filling each table don't type the lines again."""
+    judging the dates and filling each table don't type the lines again. Every column is
+    checked; only those that the dates and ``tables`` need are written."""
     path = f"{store.root}/_lines/{uuid.uuid4().hex[:12]}"
-    checked_lines(raw, recompute).select(*LOADED_COLUMNS).write.parquet(path)
+    with split_wide_code(raw.sparkSession):
+        checked_lines(raw, recompute).select(*loaded_columns(tables)).write.parquet(path)
     return store.spark.read.parquet(path)
 
 
@@ -202,7 +209,7 @@ def ingest_range(
     """State left by daily loads of every date from start to end in date order,
     computed in one pass per table. Rejected dates change nothing. Without start
     or end the span is open there. ``tables`` limits what is written."""
-    lines = _in_span(type_once(store, raw, recompute), start, end)
+    lines = _in_span(type_once(store, raw, recompute, tables), start, end)
     replay(store, lines, successful_dates(lines), tables)
 
 
@@ -232,7 +239,7 @@ def ingest_as_landed(
 ) -> None:
     """State the nightly schedule leaves when each daily run sees only the
     files landed before it started; later lines are never loaded."""
-    lines = as_landed_lines(_in_span(type_once(store, raw), start, end))
+    lines = as_landed_lines(_in_span(type_once(store, raw, tables=tables), start, end))
     replay(store, lines, successful_dates(lines), tables)
 
 

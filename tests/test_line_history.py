@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwright.jobs import loading
-from cartwright.model import CUSTOMERS, PRODUCTS
+from cartwright.model import CUSTOMERS, FILE_ORDER, PRODUCTS, SALE_ITEMS
 from cartwright.operators.conform import conform_lines
 from cartwright.operators.history import dimension_versions
 from cartwright.plans.loads import line_fates, type_once
 from cartwright.plans.store import TableStore
-from cartwright.session import work_dir
+from cartwright.session import split_wide_code, work_dir
 from cartwright.sources.tables import read_lines
 from tests.helpers import line, raw_frame
 
@@ -93,3 +93,20 @@ def test_stored_lines_are_those_of_the_nightly_tables(spark, data_dir):
     stored = fates.where("fate = 'stored'")
     assert stored.count() == stored.select("item_id").distinct().count() > 0
     assert stored.where((F.col("stored_file") != F.col("src_file")) | (F.col("stored_row") != F.col("src_row"))).isEmpty()
+
+
+def test_lines_typed_for_one_table_keep_every_check(spark):
+    store = TableStore(spark, work_dir(spark, "typed"))
+    lines = [line(1, item_id=1), line(2, item_id=2, first_name="x" * 101), line(3, item_id=3, cost_price="none")]
+    typed = type_once(store, raw_frame(spark, lines), tables=(SALE_ITEMS,))
+    assert set(typed.columns) == {*SALE_ITEMS.columns, *FILE_ORDER, "sale_date", "_rejected"}
+    assert {r.item_id: r._rejected for r in typed.collect()} == {1: False, 2: True, 3: True}
+
+
+def test_split_code_setting_is_restored(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), split_wide_code(spark):
+        assert spark.conf.get(name) == "8000"
+        raise ValueError
+    assert spark.conf.get(name) == before
