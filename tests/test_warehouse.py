@@ -279,6 +279,20 @@ def test_values_lost_by_normalizing(spark):
     assert got[3, "sale_date"] == ("2025-06-16", None)
 
 
+def test_products_and_customers_are_compared_apart(spark):
+    found = normalization_differences(conform_lines(raw_frame(spark, [line(1)])))
+    name = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    try:
+        steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(name, before)
+    moved = [s for s in steps if "Aggregate" in s]
+    assert any("brand#" in s for s in moved) and any("email#" in s for s in moved)
+    assert not [s for s in moved if "brand#" in s and "email#" in s]
+
+
 def test_margin_counts_every_item_once(spark):
     lines = [
         line(1, item_id=1, sale_id=1, channel=" Web", category="Tops ", quantity=2, item_total="20.00"),
