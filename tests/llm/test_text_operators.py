@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from cartwright.llm import line_dedup
 from cartwright.llm.components import connect, settle, star_links
 from cartwright.llm.decontamination import find_benchmark_items
 from cartwright.llm.elias_fano import EliasFano
@@ -175,6 +176,27 @@ def test_few_rare_pairs_find_most_similar_lines(spark, data_dir):
     assert some <= every and len(some) > 0.98 * len(every)
 
 
+def test_lines_that_share_a_phrase_are_not_all_compared(spark, monkeypatch):
+    draw, compared, similar = random.Random(6), [], line_dedup._similar
+    lines = [["".join(draw.choices("abcdefghijklmnop0123456789", k=3)) for _ in range(18)] for _ in range(3300)]
+    for line in lines[:300]:
+        line[12:] = ["see", "how", "it", "all", "may", "end"]
+    lines.append(["new", "one", *lines[7][2:]])
+    # So few places tell no more about these lines than the usual number about a large corpus.
+    monkeypatch.setattr(line_dedup, "_PLACES", 64)
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    docs = table(spark, [(i, " ".join(line)) for i, line in enumerate(lines)])
+    for most in (None, RARE_PAIRS):
+        compared.clear()
+        assert [(r.doc_id, r.kept_doc_id) for r in repeated_lines(docs, most).collect()] == [(3300, 7)]
+        assert sum(compared) < 2 * len(lines)
+
+
 def test_word_pairs_of_every_document_count(spark):
     # Each of ten documents among many repeats a pair of its own.
     text = F.when(F.col("id") % 1200 == 0, F.repeat(F.concat(F.lit("a"), "id", F.lit(" ")), F.lit(65)))
