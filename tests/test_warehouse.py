@@ -154,6 +154,16 @@ def test_dependencies_match_brute_force(spark, data_dir):
         assert got == expected
 
 
+def test_dependencies_keep_one_number_for_each_column(spark):
+    values = [(1, 0, "a"), (1, 1, "a"), (2, 1, "b"), (2, 3, None), (3, -1, "c"), (3, -1, "c"), (4, 1 << 62, "d"), (4, -(1 << 62), "d"), (5, None, "e")]
+    found = column_dependencies(spark.createDataFrame(values, "k bigint, n bigint, t string"))
+    assert {(r.determinant, r.dependent): (r.groups, r.violations) for r in found.collect()} == {
+        ("k", "n"): (5, 3), ("k", "t"): (5, 0), ("n", "k"): (6, 1), ("n", "t"): (6, 1), ("t", "k"): (5, 0), ("t", "n"): (5, 2),
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert max(step.count("partial_") for step in plan.splitlines()) <= 1 + 3
+
+
 def repaired(tables: dict[str, list[dict]]) -> tuple[dict, Counter]:
     """Keys kept and rows set aside, row by row."""
     kept, aside = {}, Counter()
